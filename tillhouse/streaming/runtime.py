@@ -18,6 +18,8 @@ from tillhouse.sources.schemas import LANDED, ddl
 
 BatchWriter = Callable[[BatchStore, str, DataFrame], None]
 
+_POLL_SECONDS = 5
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -79,6 +81,16 @@ def start(changes: DataFrame, folder: str, write: BatchWriter, every: str | None
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def into(table: BatchTable) -> BatchWriter:
     """The writer that stores each micro-batch in one table as it is."""
     return lambda store, batch, rows: store.write(table, batch, rows)
