@@ -11,7 +11,6 @@ from tillhouse.analytics import measures
 from tillhouse.functions.columns import all_of, is_completed, named
 from tillhouse.functions.numbers import money_total, ratio_or_zero, total
 from tillhouse.functions.times import date_key_within
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.settings import CHANNELS, Period
 from tillhouse.warehouse.star import Star
@@ -65,18 +64,22 @@ def sliced_kpis(star: Star, chosen: Slice = Slice()) -> DataFrame:
     """
     dates = chosen.dates or star.calendar
     now, year_ago = date_key_within(dates), date_key_within(Period(*map(_year_earlier, dates)))
-    per_customer = (
-        slice_star(star, replace(chosen, dates=None, categories=None))
-        .fact_orders.where(now | year_ago)
-        .groupBy("customer_key")
-        .agg(*named(**measures.order_totals(now), net_py=money_total("net_amount", year_ago & is_completed())))
-        .withColumns(measures.head_counts())
+    orders = slice_star(star, replace(chosen, dates=None, categories=None)).fact_orders.where(now | year_ago)
+    items_per_order = (
+        slice_star(star, Slice(categories=chosen.categories))
+        .fact_order_items.groupBy("order_key")
+        .agg(*named(items=F.count_if(is_completed()), item_net=money_total("net_revenue", is_completed())))
     )
-    items = slice_star(star, chosen).fact_order_items.where(is_completed())
-    item_totals = items.agg(*named(items=F.count("*"), item_net=money_total("net_revenue")))
+    totals = named(
+        **measures.order_totals(now),
+        net_py=money_total("net_amount", year_ago & is_completed()),
+        items=total("items", now),
+        item_net=money_total("item_net", now),
+    )
+    per_customer = orders.join(items_per_order, "order_key", "left").groupBy("customer_key").agg(*totals)
 
     formulas = measures.revenue_formulas() | measures.order_formulas() | measures.customer_formulas()
-    return union_all([per_customer, item_totals]).agg(
+    return per_customer.withColumns(measures.head_counts()).agg(
         *(formulas[name].alias(name) for name in _CARDS),
         *named(
             net_revenue_py=money_total("net_py"),

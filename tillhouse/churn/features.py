@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import is_completed, named
+from tillhouse.functions.columns import ColumnOrName, is_completed, named
 from tillhouse.functions.numbers import money, money_total, ratio, ratio_or_zero, total
 from tillhouse.functions.times import SECONDS_PER_DAY, days, seconds_between
 from tillhouse.operators.lookup import lookup
@@ -69,7 +69,7 @@ def churn_features(
 ) -> DataFrame:
     """The 24 model inputs and the label. A buyer whom the customer table lacks has null demographics."""
     spend, friction = _spend(), _friction()
-    purchases = _aggregate(_observe(clean.lines, cutoffs, horizon_days), _activity(), spend, friction, _label())
+    purchases = _aggregate(clean.lines, cutoffs, [_activity(), spend, friction, _label()], horizon_days)
     habits = _habits(clean.lines, clean.products, cutoffs, clean.traffic)
     return _with_tenure_and_recency(purchases.join(habits, _KEYS), clean.customers).select(
         *_KEYS,
@@ -104,7 +104,7 @@ def churn_labels(
 
 def recency_velocity_features(lines: DataFrame, customers: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)) -> DataFrame:
     """Tenure, days since the last purchase, and the pace of the last 30 days against that of the last 90."""
-    activity = _aggregate(_observe(lines, cutoffs), _activity())
+    activity = _aggregate(lines, cutoffs, [_activity()])
     return _with_tenure_and_recency(activity, customers).select(
         *_KEYS, "tenure_days", "recency_days", "orders_last_30d", "orders_last_90d", "order_velocity_ratio"
     )
@@ -112,14 +112,14 @@ def recency_velocity_features(lines: DataFrame, customers: DataFrame, cutoffs: C
 
 def spend_features(priced_lines: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)) -> DataFrame:
     """Orders, spend, profit, units and discounts of completed history. Means and the maximum are per line."""
-    return _aggregate(_observe(priced_lines, cutoffs), _spend())
+    return _aggregate(priced_lines, cutoffs, [_spend()])
 
 
 def behaviour_features(
     lines: DataFrame, products: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: DataFrame | None = None
 ) -> DataFrame:
     """Returned and cancelled lines per order, usual channel and payment, and the number of categories bought."""
-    friction = _aggregate(_observe(lines, cutoffs), _friction())
+    friction = _aggregate(lines, cutoffs, [_friction()])
     return friction.join(_habits(lines, products, cutoffs, traffic), _KEYS)
 
 
@@ -140,12 +140,18 @@ def _observe(lines: DataFrame, cutoffs: Cutoffs, horizon_days: int = 0) -> DataF
     )
 
 
-def _aggregate(observed: DataFrame, *groups: _FeatureGroup) -> DataFrame:
+def _grouping(cutoffs: Cutoffs) -> list[ColumnOrName]:
+    """``_KEYS`` for ``groupBy``. Under a constant cutoff, results stay partitioned by customer for the joins."""
+    return [F.lit(cutoffs[0]).alias("cutoff_date"), "customer_id"] if len(cutoffs) == 1 else _KEYS
+
+
+def _aggregate(lines: DataFrame, cutoffs: Cutoffs, groups: list[_FeatureGroup], horizon_days: int = 0) -> DataFrame:
     per_order = [column for group in groups for column in named(**group.per_order)]
     per_customer = [column for group in groups for column in named(**group.per_customer)]
     in_history = F.bool_or("in_history").alias("in_history")
-    orders = observed.groupBy(*_KEYS, "order_id").agg(in_history, *per_order)
-    return orders.groupBy(*_KEYS).agg(in_history, *per_customer).where("in_history").drop("in_history")
+    keys = _grouping(cutoffs)
+    orders = _observe(lines, cutoffs, horizon_days).groupBy(*keys, "order_id").agg(in_history, *per_order)
+    return orders.groupBy(*keys).agg(in_history, *per_customer).where("in_history").drop("in_history")
 
 
 def _label() -> _FeatureGroup:
@@ -210,21 +216,22 @@ def _friction() -> _FeatureGroup:
 def _habits(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, traffic: DataFrame | None) -> DataFrame:
     """Count history lines per channel, payment method and category in one aggregate, then read the counts."""
     categorized = lookup(lines, products.select("product_id", "category"), "product_id", traffic=traffic)
+    attributes = ["channel", "payment_method", "category"]
     counts = (
         _observe(categorized, cutoffs)
-        .unpivot(_KEYS, ["channel", "payment_method", "category"], "attribute", "value")
-        .groupBy(*_KEYS, "attribute", "value")
+        .select(*_KEYS, F.posexplode(F.array(*attributes)).alias("attribute", "value"))
+        .groupBy(*_grouping(cutoffs), "attribute", "value")
         .count()
     )
 
     def is_value_of(attribute: str) -> Column:
-        return (F.col("attribute") == attribute) & F.col("value").isNotNull()
+        return (F.col("attribute") == attributes.index(attribute)) & F.col("value").isNotNull()
 
     def most_frequent(attribute: str, default: str) -> Column:
         ranking = F.when(is_value_of(attribute), F.struct(-F.col("count"), "value"))
         return F.coalesce(F.min(ranking)["value"], F.lit(default))
 
-    return counts.groupBy(*_KEYS).agg(
+    return counts.groupBy(*_grouping(cutoffs)).agg(
         *named(
             primary_channel=most_frequent("channel", DEFAULT_CHANNEL),
             primary_payment=most_frequent("payment_method", DEFAULT_PAYMENT),

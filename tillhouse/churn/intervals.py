@@ -1,15 +1,16 @@
 """When each customer will buy next, learned from the gaps between their purchases.
 
-This is a Weibull accelerated failure time model. Every purchase day is one observation: the wait until the
-next, explained by the gaps before it. A customer's latest purchase counts too, as a wait that has lasted at
-least until today. Leaving those out would teach the model that everybody comes back.
+This is a piecewise exponential survival model. The wait after each purchase is cut into steps, and a Poisson
+regression learns the daily rate of buying again from the earlier gaps and from how long the wait has lasted.
+That rate falls away once a customer is overdue by their own rhythm. The open wait after each customer's latest
+purchase counts too: leaving those out would teach the model that everybody comes back.
 """
 
 from datetime import date
-from math import log
+from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import AFTSurvivalRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,11 @@ from tillhouse.settings import CHURN_HORIZON_DAYS
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
-# A purchase expected later than this gets no date.
-_FURTHEST_FORECAST_DAYS = 3_650
+STEP_DAYS = 15
+OUTLOOK_DAYS = 360
+
+# Every customer's rhythm starts from one imagined gap of this length, so that one short gap cannot dominate it.
+_PRIOR_GAP_DAYS = 60
 
 
 def purchase_gaps(star: Star, as_of: date) -> DataFrame:
@@ -47,50 +51,69 @@ def purchase_gaps(star: Star, as_of: date) -> DataFrame:
 
 
 def next_purchase_forecast(star: Star, as_of: date | None = None, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
-    """For each buyer, given their silence up to ``as_of`` (by default the calendar's last day):
+    """One row per buyer, given their silence up to ``as_of``, which is by default the calendar's last day.
 
-    * ``median_gap_days``: the typical wait after a purchase like their latest;
-    * ``expected_purchase_date``: the day by which their next purchase is as likely as not;
-    * ``purchase_probability``: the chance that it comes within ``horizon_days``.
+    * ``purchase_probability``: the chance that they buy within ``horizon_days``.
+    * ``return_probability``: the chance that they buy within ``OUTLOOK_DAYS``, or the horizon if that is longer.
+    * ``expected_purchase_date``: the mean day of that purchase, should it come.
 
     The three are null if nobody has bought twice yet.
     """
     as_of = as_of or star.calendar.last
     gaps = materialize(purchase_gaps(star, as_of))
-    predictors = {
-        "is_first": (F.col("purchase_days") == 1).cast("double"),
-        "log_purchases": F.log("purchase_days"),
-        "log_last_gap": F.coalesce(F.log("last_gap_days"), F.lit(0.0)),
-        "log_mean_gap": F.coalesce(F.log("mean_gap_days"), F.lit(0.0)),
-    }
-    outcomes = {
-        "has_ended": F.col("next_gap_days").isNotNull().cast("double"),
-        # A wait that is still open has outlasted the silent days, and a duration must be positive.
-        "wait": F.coalesce("next_gap_days", F.col("silent_days") + 0.5),
-    }
-    assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
-    observations = assembler.transform(gaps.withColumns(predictors | outcomes))
-    waiting = observations.where(F.col("has_ended") == 0)
+    is_open = F.col("next_gap_days").isNull()
+    buyers = gaps.where(is_open).join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
 
-    if observations.where(F.col("has_ended") == 1).isEmpty():
-        waiting, shape = waiting.withColumn("typical", F.lit(None).cast("double")), 1.0
+    starts = [step * STEP_DAYS for step in range(ceil(max(OUTLOOK_DAYS, horizon_days) / STEP_DAYS))]
+    ahead = F.col("days_ahead")
+    # Partitioning before the rows multiply spares the window and the aggregate a larger shuffle.
+    future = buyers.repartition("customer_key").withColumn("days_ahead", F.explode(F.lit(starts)))
+    if gaps.where(~is_open).isEmpty():
+        future = future.withColumn("rate", F.lit(None).cast("double"))
     else:
-        model = AFTSurvivalRegression(labelCol="wait", censorCol="has_ended", predictionCol="typical").fit(observations)
-        waiting, shape = model.transform(waiting), 1 / model.scale
-
-    typical, silent = F.col("typical"), F.col("silent_days")
-    hazard_so_far, hazard_by_horizon = (ratio(waited, typical) ** shape for waited in (silent, silent + horizon_days))
-    further_wait = typical * (hazard_so_far + log(2)) ** (1 / shape) - silent
-    expected = F.when(further_wait <= _FURTHEST_FORECAST_DAYS, F.date_add(F.lit(as_of), F.ceil(further_wait).cast("int")))
-    return waiting.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key").select(
-        "customer_id",
-        "purchase_days",
-        F.col("purchase_date").alias("last_purchase_date"),
-        "mean_gap_days",
-        "silent_days",
-        *named(
-            median_gap_days=typical * log(2) ** (1 / shape),
-            expected_purchase_date=expected,
-            purchase_probability=1 - F.exp(hazard_so_far - hazard_by_horizon),
-        ),
+        one_day = future.withColumns({"waited": F.col("silent_days") + ahead, "log_days": F.lit(0.0)})
+        future = _fit_rate(gaps).transform(_with_predictors(one_day))
+
+    hazard = F.col("rate") * STEP_DAYS
+    earlier_hazard = F.sum(hazard).over(Window.partitionBy("customer_key").orderBy(ahead)) - hazard
+    future = future.withColumn("first_purchase", F.exp(-earlier_hazard) * -F.expm1(-hazard))
+    days_in_horizon = F.greatest(F.least(horizon_days - ahead, F.lit(STEP_DAYS)), F.lit(0))
+    # The mean wait within a step: half the step at a low rate, and the inverse of a high one.
+    into_step = STEP_DAYS / F.hypot(hazard, F.lit(2))
+    mean_wait = ratio(F.sum(F.col("first_purchase") * (ahead + into_step)), F.sum("first_purchase"))
+    history = ("customer_id", "purchase_days", F.col("purchase_date").alias("last_purchase_date"), "mean_gap_days")
+    forecasts = named(
+        purchase_probability=-F.expm1(-F.sum(F.col("rate") * days_in_horizon)),
+        return_probability=-F.expm1(-F.sum(hazard)),
+        expected_purchase_date=F.date_add(F.lit(as_of), F.ceil(mean_wait).cast("int")),
     )
+    return future.groupBy("customer_key", *history, "silent_days").agg(*forecasts).drop("customer_key")
+
+
+def _fit_rate(gaps: DataFrame) -> GeneralizedLinearRegressionModel:
+    wait, waited = F.coalesce("next_gap_days", "silent_days"), F.col("waited")
+    steps = (
+        gaps.where(wait > 0)
+        .withColumn("waited", F.explode(F.sequence(F.lit(0), wait - 1, F.lit(STEP_DAYS))))
+        .withColumn("log_days", F.log(F.least(wait - waited, F.lit(STEP_DAYS))))
+        .withColumn("bought", F.when(F.col("next_gap_days") <= waited + STEP_DAYS, 1.0).otherwise(0.0))
+    )
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="bought", offsetCol="log_days", predictionCol="rate", regParam=1e-4, tol=1e-3
+    )
+    return regression.fit(_with_predictors(steps))
+
+
+def _with_predictors(steps: DataFrame) -> DataFrame:
+    elapsed, purchases = F.col("waited") + STEP_DAYS / 2, F.col("purchase_days")
+    rhythm = (F.coalesce("mean_gap_days", F.lit(0)) * (purchases - 1) + _PRIOR_GAP_DAYS) / purchases
+    predictors = {
+        "is_first": (purchases == 1).cast("double"),
+        "log_purchases": F.log(purchases),
+        "log_rhythm": F.log(rhythm),
+        "log_last_gap": F.log(F.coalesce("last_gap_days", rhythm)),
+        "log_elapsed": F.log(elapsed),
+        "years_elapsed": elapsed / 365,
+        "overdue": F.log1p(elapsed / rhythm),
+    }
+    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(steps.withColumns(predictors))

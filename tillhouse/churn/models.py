@@ -9,6 +9,7 @@ from math import ceil
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,9 @@ class TrainingSet:
     balance: ClassBalance
 
     def classifier(self, learner: Learner) -> Transformer:
-        """Fit a classifier of encoded rows."""
+        """Fit a classifier of encoded rows. Rows of a single class give one that always predicts that class."""
+        if self.balance.churn_rate in (0, 1):
+            return _constant_classifier(self.balance.churn_rate)
         match learner:
             case Logistic():
                 return learner.estimator(self.balance.rows).fit(self.vectors)
@@ -150,6 +153,11 @@ def logistic_coefficients(rows: DataFrame, learner: Logistic = Logistic(toleranc
     return small_table(rows.sparkSession, effects, "input_name string, coefficient double")
 
 
+def _constant_classifier(probability: float) -> Transformer:
+    constants = SQLTransformer(statement=f"SELECT *, {1 - probability}D AS _stays, {probability}D AS _churns FROM __THIS__")
+    return PipelineModel([constants, VectorAssembler(inputCols=["_stays", "_churns"], outputCol="probability")])
+
+
 def _prepare(rows: DataFrame, exact_medians: bool, max_indicators: int) -> TrainingSet:
     balance = class_balance(rows)
     if balance.rows == 0:

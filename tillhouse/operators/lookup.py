@@ -4,11 +4,20 @@ The stores' walk-in account and the best-selling products are such keys: a plain
 send all their lines to one task.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.002
 
+# Salts land on partitions by their hash, which evens out only if there are several for each partition.
+_SALTS_PER_PARTITION = 16
+_FEWEST_SALTS = 4_096
+
+_hot_keys: WeakKeyDictionary[DataFrame, dict[str, dict]] = WeakKeyDictionary()
+
 
 def lookup(
     facts: DataFrame,
@@ -20,8 +29,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per ``key``.
 
-    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond it, the rows of hot
-    keys are salted over all shuffle partitions, and only their dimension rows are copied to meet them.
+    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond it, each hot key is
+    salted in proportion to its share of the facts, and only the dimension rows of those keys are copied.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -29,15 +38,23 @@ def lookup(
             lets a retried task send every row where it went before.
         traffic: Rows with about the same key frequencies as ``facts`` that are cheaper to scan.
     """
+    dimension = dimension.withColumnRenamed(key, "_key")
+    matches = F.col(key) == F.col("_key")
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+        return facts.join(F.broadcast(dimension), matches, how).drop("_key")
 
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(facts if traffic is None else traffic, key)
-    salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    all_salts = max(partitions * _SALTS_PER_PARTITION, _FEWEST_SALTS)
+    shares = hot_keys(facts if traffic is None else traffic, key)
+    salts_by_key = F.map_from_arrays(F.lit(list(shares)), F.lit([ceil(share * all_salts) for share in shares.values()]))
+
+    def salts(name: str) -> Column:
+        return F.when(F.col(name).isin(list(shares)), salts_by_key[F.col(name)]).otherwise(1) if shares else F.lit(1)
+
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts("_key") - 1)))
+    # With the salt as an expression, a second lookup by the same key finds the facts partitioned already.
+    salt = F.pmod(F.xxhash64(spread_by), salts(key)).cast("int")
+    return facts.join(copies, matches & (salt == F.col("_salt")), how).drop("_key", "_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,9 +63,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """At most ``1 / share`` keys, among them every key on more than that share of the rows.
+def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+    """The keys on at least ``HOT_KEY_SHARE`` of the rows, with their estimated shares.
 
-    This is one scan of one column, without a shuffle by key.
+    A frequent-items sketch finds them in one scan of one column. The answer is kept as long as ``rows`` is.
     """
-    return rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+    known = _hot_keys.setdefault(rows, {})
+    if key not in known:
+        most_frequent = F.call_function("approx_top_k", F.col(key), F.lit(round(1 / HOT_KEY_SHARE)))
+        size, counts = rows.where(F.col(key).isNotNull()).agg(F.count("*"), most_frequent).first()
+        known[key] = {value: count / size for value, count in counts if count >= HOT_KEY_SHARE * size}
+    return known[key]

@@ -7,6 +7,7 @@ a second time. The sort key must be unique: that makes results repeatable, and i
 that share one popular value spread over many ranges.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +23,14 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str =
     stored = materialize(
         in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranges = stored.groupBy("_range").agg(*named(size=F.count("*"), last_serial=F.max("_serial")))
-    last_position = F.sum("size").over(Window.orderBy("_range"))
     # One row per shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(ranges.select("_range", (last_position - F.col("last_serial")).alias("_shift")))
-    return stored.join(shifts, "_range").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    ranges = stored.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect()
+    shifts, last_position = [0] * (1 + max((index for index, _, _ in ranges), default=0)), 0
+    for index, size, last_serial in sorted(ranges):
+        last_position += size
+        shifts[index] = last_position - last_serial
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
+    return stored.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
 def with_running_totals(

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import cohorts, discounts, kpis, lifetime, products, rfm
 from tillhouse.plans.reports import write_reports
-from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries import inputs
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.warehouse.lines import with_revenue
+from tillhouse.warehouse.star import star_view
 
 
 def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star, write the eight standing reports from it, and give their control totals."""
-    star = load_warehouse(inputs.clean(spark, data_dir), scratch_folder(spark))
-    return write_reports(star, scratch_folder(spark))
+    """Build the star once, write the eight standing reports from it, and give their control totals."""
+    return write_reports(star_view(inputs.clean(spark, data_dir), stored=True), scratch_folder(spark))
 
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

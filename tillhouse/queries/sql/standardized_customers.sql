@@ -1,6 +1,6 @@
 -- Each customer's first row with tidy text, a whole age and a typed date, before validation.
 WITH first_rows AS (
-    SELECT * REPLACE (nullif(age, 'NaN'::DOUBLE) AS age) FROM raw_customers
+    SELECT * REPLACE (if(isnan(age), NULL, age) AS age) FROM raw_customers
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_seq) = 1
 )

@@ -22,40 +22,45 @@ _REQUIRED_TEXT = ("first_name", "last_name", "email", "region", "acquisition_cha
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One valid record per customer, with the age group."""
-    return valid_customers(standardize_customers(raw))
+    return valid_customers(customer_records(raw))
 
 
-def standardize_customers(raw: DataFrame) -> DataFrame:
-    """Each customer's first row, with tidy text and an age in whole years. A missing age takes the median."""
-    records = first_per_key(raw, "customer_id")
-    age = F.col("age")
-    usual_age = whole_median(records, "age").scalar()
-    return records.withColumns(
+def customer_records(raw: DataFrame) -> DataFrame:
+    """Each customer's first row, with an age in whole years. A missing age takes the median.
+
+    The text is judged before the shuffle. A query that only asks who is valid then moves a few flags per
+    customer instead of their names and addresses.
+    """
+    judged = raw.withColumns(
         {
-            **{name: strip(name) for name in _REQUIRED_TEXT},
-            "age": F.when(age.isNull() | F.isnan(age), usual_age).otherwise(age.try_cast("int")),
-            "income_bracket": or_unknown("income_bracket"),
+            "has_text": all_present(*_REQUIRED_TEXT),
+            "has_at_sign": F.col("email").contains("@"),
+            "acquired_on": parse_date("acquisition_date"),
         }
-    ).select(*raw.columns)
+    )
+    records = first_per_key(judged, "customer_id")
+    age = F.col("age")
+    usual_age = whole_median(records, "age").scalar()
+    return records.withColumn("age", F.when(age.isNull() | F.isnan(age), usual_age).otherwise(age.try_cast("int")))
 
 
 def customer_rules() -> Rules:
-    """What a standardized customer must satisfy."""
+    """What a row of ``customer_records`` must satisfy."""
     return {
         "age_range": F.col("age").between(*AGE_RANGE),
-        "email_has_at": F.col("email").contains("@"),
-        "date_valid": parse_date("acquisition_date").isNotNull(),
-        "text_present": all_present(*_REQUIRED_TEXT),
+        "email_has_at": F.col("has_at_sign"),
+        "date_valid": F.col("acquired_on").isNotNull(),
+        "text_present": F.col("has_text"),
     }
 
 
-def valid_customers(standardized: DataFrame) -> DataFrame:
-    """The standardized customers that keep the rules, with lower-case email, typed date and age group."""
-    age_group = first_match(((F.col("age") <= oldest, label) for oldest, label in AGE_GROUPS), OLDEST_GROUP)
-    return (
-        accepted(standardized, customer_rules())
-        .withColumns(
-            {"email": F.lower("email"), "acquisition_date": parse_date("acquisition_date"), "age_group": age_group}
-        )
-        .select(*CLEAN_CUSTOMERS)
-    )
+def valid_customers(records: DataFrame) -> DataFrame:
+    """The records that keep the rules, with tidy text, a typed date and the age group."""
+    tidy = {
+        **{name: strip(name) for name in _REQUIRED_TEXT},
+        "email": F.lower(strip("email")),
+        "income_bracket": or_unknown("income_bracket"),
+        "acquisition_date": F.col("acquired_on"),
+        "age_group": first_match(((F.col("age") <= oldest, label) for oldest, label in AGE_GROUPS), OLDEST_GROUP),
+    }
+    return accepted(records, customer_rules()).withColumns(tidy).select(*CLEAN_CUSTOMERS)

@@ -26,6 +26,16 @@ PRODUCT_COLUMNS = (
 HOLIDAY_SEASON_START = 1115
 
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """Only the ids and keys of ``dim_customer``, from a narrower sort."""
+    return with_position(customers.select("customer_id", "feed_seq"), ["feed_seq"], "customer_key")
+
+
+def product_keys(products: DataFrame) -> DataFrame:
+    """Only the ids and keys of ``dim_product``, from a narrower sort."""
+    return with_position(products.select("product_id", "feed_seq"), ["feed_seq"], "product_key")
+
+
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Clean customers with dense keys in load order."""
     return with_position(customers, ["feed_seq"], "customer_key").select(*CUSTOMER_COLUMNS)

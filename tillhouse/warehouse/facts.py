@@ -7,6 +7,7 @@ from tillhouse.functions.columns import all_present, named
 from tillhouse.functions.numbers import money, money_total
 from tillhouse.functions.times import date_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ordering import with_position
 from tillhouse.settings import CALENDAR, Period
 from tillhouse.warehouse.clean import CleanTables
 from tillhouse.warehouse.dimensions import channel_key
@@ -52,28 +53,42 @@ ORDER_COLUMNS = (
     "delivery_days",
 )
 
+_ORPHAN_COLUMNS = ("feed_seq", "order_id", "customer_id", "product_id", "channel", "order_date", "net_revenue")
 _PARENTS = ("customer", "product", "channel", "date")
 _ALWAYS_FILLED = ("customer_key", "date_key", "channel_key", "order_timestamp", "order_status")
 _SOMETIMES_FILLED = ("payment_method", "shipping_cost", "delivery_days")
 
 
-def link_by_id(clean: CleanTables, calendar: Period = CALENDAR) -> DataFrame:
-    """Give each line its four dimension keys, null where the parent is unknown, using ids as keys."""
-    customers = clean.customers.select("customer_id", F.lit(True).alias("is_known"))
-    marked = lookup(clean.lines, customers, "customer_id", traffic=clean.traffic)
-    keys = {
-        "customer_key": F.when(F.col("is_known"), F.col("customer_id")),
+def link_lines(
+    clean: CleanTables,
+    calendar: Period = CALENDAR,
+    customer_keys: DataFrame | None = None,
+    product_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Give each line its four dimension keys, null where the parent is unknown, and its profit and return flag.
+
+    Customers and products get the surrogate keys of the given tables. Without a table, ids serve as keys.
+    """
+    lines, keys = clean.lines, {}
+    if product_keys is None:
         # Pricing has already looked the product up, and every valid product has a cost.
-        "product_key": F.when(F.col("unit_cost").isNotNull(), F.col("product_id")),
+        keys["product_key"] = F.when(F.col("unit_cost").isNotNull(), F.col("product_id"))
+    else:
+        lines = lookup(lines, product_keys.select("product_id", "product_key"), "product_id", traffic=clean.traffic)
+    if customer_keys is None:
+        customers = clean.customers.select("customer_id", F.lit(True).alias("is_known"))
+        keys["customer_key"] = F.when(F.col("is_known"), F.col("customer_id"))
+    else:
+        customers = customer_keys.select("customer_id", "customer_key")
+    derived = {
+        **keys,
+        "channel_key": channel_key(),
+        "date_key": F.when(F.col("order_date").between(*calendar), date_key("order_date")),
+        "gross_profit": money(F.col("net_revenue") - F.col("cogs")),
+        "is_returned": F.col("is_return").cast("int"),
     }
-    return _with_item_values(marked.withColumns(keys).drop("is_known"), calendar)
-
-
-def link_by_key(clean: CleanTables, customers: DataFrame, products: DataFrame, calendar: Period) -> DataFrame:
-    """Like ``link_by_id``, with the surrogate keys of the two given dimensions."""
-    lines = lookup(clean.lines, products.select("product_id", "product_key"), "product_id", traffic=clean.traffic)
-    lines = lookup(lines, customers.select("customer_id", "customer_key"), "customer_id", traffic=clean.traffic)
-    return _with_item_values(lines, calendar)
+    linked = lookup(lines, customers, "customer_id", traffic=clean.traffic).withColumns(derived)
+    return linked.drop("is_known", "is_return", "realized_net_revenue", "realized_cogs", "realized_gross_margin")
 
 
 def loadable(linked: DataFrame) -> DataFrame:
@@ -83,16 +98,29 @@ def loadable(linked: DataFrame) -> DataFrame:
 
 def orphans(linked: DataFrame) -> DataFrame:
     """The linked lines that would break a foreign key, with a flag for each missing parent."""
-    return linked.where(~_has_all_parents()).select(
-        "feed_seq",
-        "order_id",
-        "customer_id",
-        "product_id",
-        "channel",
-        "order_date",
-        "net_revenue",
-        *(F.col(f"{parent}_key").isNull().alias(f"unknown_{parent}") for parent in _PARENTS),
-    )
+    flags = (F.col(f"{parent}_key").isNull().alias(f"unknown_{parent}") for parent in _PARENTS)
+    return linked.where(~_has_all_parents()).select(*_ORPHAN_COLUMNS, *flags)
+
+
+def number_lines(linked: DataFrame) -> DataFrame:
+    """Store the linked lines with a dense ``item_key`` in load order, for both facts and the orphans to read.
+
+    Orphans sort last, so leaving them out makes no gap.
+    """
+    return with_position(linked, [~_has_all_parents(), "feed_seq"], "item_key")
+
+
+def fact_orders(loaded: DataFrame) -> DataFrame:
+    """The order fact, with dense keys in the order of the ids."""
+    return with_position(roll_up_orders(loaded), ["order_id"], "order_key").select(*ORDER_COLUMNS)
+
+
+def fact_order_items(numbered: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """The line fact from ``number_lines``. If ``fact_orders`` is at hand, passing it saves numbering orders again."""
+    loaded = loadable(numbered)
+    if orders is None:
+        orders = with_position(loaded.select("order_id").distinct(), ["order_id"], "order_key")
+    return lookup(loaded, orders.select("order_id", "order_key"), "order_id").select(*ITEM_COLUMNS)
 
 
 def roll_up_orders(loaded: DataFrame) -> DataFrame:
@@ -116,16 +144,5 @@ def roll_up_orders(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy("order_id").agg(*header, *amounts)
 
 
-def _with_item_values(lines: DataFrame, calendar: Period) -> DataFrame:
-    return lines.withColumns(
-        {
-            "channel_key": channel_key(),
-            "date_key": F.when(F.col("order_date").between(*calendar), date_key("order_date")),
-            "gross_profit": money(F.col("net_revenue") - F.col("cogs")),
-            "is_returned": F.col("is_return").cast("int"),
-        }
-    )
-
-
 def _has_all_parents() -> Column:
     return all_present(*(f"{parent}_key" for parent in _PARENTS))

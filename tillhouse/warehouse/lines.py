@@ -28,8 +28,9 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     """Drop replays: rows equal in all feed fields as written. Adds ``ordered_at``.
 
     The time passes through the aggregate, so later filters test its value instead of parsing it again.
+    Requiring ``feed_seq`` keeps the shuffle identical in all branches of a query, so that Spark runs it once.
     """
-    return collapse_copies(with_order_time(raw), ORDER_FIELDS)
+    return collapse_copies(with_order_time(raw), ORDER_FIELDS).where(F.col("feed_seq").isNotNull())
 
 
 def line_rules() -> Rules:

@@ -17,43 +17,38 @@ _LEAD_TIME = "supplier_lead_time_days"
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """One valid record per product, with its standard margin."""
-    return valid_products(standardize_products(raw))
+    return valid_products(product_records(raw))
 
 
-def standardize_products(raw: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIME_DAYS) -> DataFrame:
-    """Each product's first row, with tidy text and a lead time in whole days.
-
-    A missing lead time takes the median of the product's subcategory, or else the default.
-    """
-    tidy = first_per_key(raw, "product_id").withColumns(
-        {
-            "product_name": strip("product_name"),
-            "category": F.initcap(strip("category")),
-            "subcategory": strip("subcategory"),
-        }
-    )
-    usual = whole_median(tidy, _LEAD_TIME, by=["subcategory"])
-    lead_time = F.coalesce(F.col(_LEAD_TIME).try_cast("int"), "median", F.lit(default_lead_time))
-    return tidy.join(usual, "subcategory", "left").withColumn(_LEAD_TIME, lead_time).select(*raw.columns)
+def product_records(raw: DataFrame) -> DataFrame:
+    """Each product's first row. The text is judged before the shuffle, so a cost lookup need not move it."""
+    return first_per_key(raw.withColumn("has_text", all_present("product_name", "category", "subcategory")), "product_id")
 
 
 def product_rules() -> Rules:
-    """What a standardized product must satisfy."""
+    """What a row of ``product_records`` must satisfy."""
     price, cost = F.col("unit_price"), F.col("unit_cost")
     return {
         "price_positive": price > 0,
         "cost_positive": cost > 0,
         "price_covers_cost": price >= cost,
-        "text_present": all_present("product_name", "category", "subcategory"),
+        "text_present": F.col("has_text"),
     }
 
 
-def valid_products(standardized: DataFrame) -> DataFrame:
-    """The standardized products that keep the rules, with the margin at list price."""
+def valid_products(records: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIME_DAYS) -> DataFrame:
+    """The records that keep the rules, with tidy text, a lead time in whole days and the margin at list price.
+
+    A missing lead time takes the median of all records in the subcategory, valid or not, or else the default.
+    """
+    records = records.withColumn("subcategory", strip("subcategory"))
+    usual = whole_median(records, _LEAD_TIME, by=["subcategory"])
     margin = F.col("unit_price") - F.col("unit_cost")
-    derived = {"standard_margin": margin, "standard_margin_rate": rounded_ratio(margin, "unit_price", places=4)}
-    return (
-        accepted(standardized, product_rules())
-        .withColumns({name: value.cast(CLEAN_PRODUCTS[name]) for name, value in derived.items()})
-        .select(*CLEAN_PRODUCTS)
-    )
+    derived = {
+        "product_name": strip("product_name"),
+        "category": F.initcap(strip("category")),
+        _LEAD_TIME: F.coalesce(F.col(_LEAD_TIME).try_cast("int"), "median", F.lit(default_lead_time)),
+        "standard_margin": margin.cast(CLEAN_PRODUCTS["standard_margin"]),
+        "standard_margin_rate": rounded_ratio(margin, "unit_price", 4).cast(CLEAN_PRODUCTS["standard_margin_rate"]),
+    }
+    return accepted(records, product_rules()).join(usual, "subcategory", "left").withColumns(derived).select(*CLEAN_PRODUCTS)

@@ -1,7 +1,7 @@
 """The star schema: four dimensions around an order fact and a line fact."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import named
 from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ordering import with_position
 from tillhouse.settings import CALENDAR, Period
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
@@ -68,15 +67,18 @@ class Star:
         return lookup(items, self.dim_product.select("product_key", *wanted), "product_key", traffic=self.traffic)
 
 
-def star_view(clean: CleanTables, calendar: Period = CALENDAR) -> Star:
-    """The star as an unstored view in which ids serve as keys.
+def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = False) -> Star:
+    """The star with ids serving as keys.
 
     Reports only join and count keys, so they give the same results as on a loaded star, without the four
-    global sorts that dense keys cost.
+    global sorts that dense keys cost. For a single report, leave it a view that computes only what that report
+    reads. For several, have it ``stored`` in scratch space.
     """
     spark = clean.lines.sparkSession
-    loaded = facts.loadable(facts.link_by_id(clean, calendar))
-    orders = facts.roll_up_orders(loaded).withColumn("order_key", F.col("order_id"))
+    keep = materialize if stored else lambda rows: rows
+    clean = replace(clean, customers=keep(clean.customers), products=keep(clean.products))
+    loaded = keep(facts.loadable(facts.link_lines(clean, calendar)))
+    orders = keep(facts.roll_up_orders(loaded)).withColumn("order_key", F.col("order_id"))
     items = loaded.withColumns({"item_key": F.col("feed_seq"), "order_key": F.col("order_id")})
     customers = clean.customers.withColumn("customer_key", F.col("customer_id"))
     products = clean.products.withColumn("product_key", F.col("product_id"))
@@ -102,25 +104,8 @@ def build_star(clean: CleanTables, calendar: Period = CALENDAR) -> tuple[Star, D
     customers, products = side_by_side(
         spark, [lambda: dimensions.dim_customer(clean.customers), lambda: dimensions.dim_product(clean.products)]
     )
-    linked = materialize(facts.link_by_key(clean, customers, products, calendar))
-    loaded = facts.loadable(linked)
-    item_values = loaded.select(*(name for name in facts.ITEM_COLUMNS if name in loaded.columns))
-    orders, items = side_by_side(
-        spark,
-        [
-            lambda: with_position(facts.roll_up_orders(loaded), ["order_id"], "order_key"),
-            lambda: with_position(item_values, ["feed_seq"], "item_key"),
-        ],
-    )
-    items = lookup(items, orders.select("order_id", "order_key"), "order_id", traffic=loaded)
-    star = Star(
-        dim_customer=customers,
-        dim_product=products,
-        dim_channel=dimensions.dim_channel(spark),
-        dim_date=dimensions.dim_date(spark, calendar),
-        fact_orders=orders.select(*facts.ORDER_COLUMNS),
-        fact_order_items=items.select(*facts.ITEM_COLUMNS),
-        calendar=calendar,
-        traffic=items,
-    )
-    return star, facts.orphans(linked)
+    numbered = facts.number_lines(facts.link_lines(clean, calendar, customers, products))
+    orders = facts.fact_orders(facts.loadable(numbered))
+    items = facts.fact_order_items(numbered, orders)
+    channels, days = dimensions.dim_channel(spark), dimensions.dim_date(spark, calendar)
+    return Star(customers, products, channels, days, orders, items, calendar, traffic=items), facts.orphans(numbered)
