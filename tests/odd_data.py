@@ -14,7 +14,7 @@ from tests.builders import arrow_table, customer, landed, line, product
 from tillhouse.sources.schemas import CSV_LINES, SCORECARD
 
 _NAN = float("nan")
-_TEXTS = ("Plain", "", " \t padded  ", 'com,ma "quoted"', "two\nlines", "cr\r\nlf", "a\rb", "Ünï 語 😀", "\\", "#")
+_TEXTS = ("Plain", "", " \tpad\u00a0\u2003", 'a,"b"', "two\nlines", "cr\r\nlf", "a\rb", "Ünï 語 😀", "\\", "#")
 _CUSTOMERS = [*(f"C{index}" for index in range(90)), "c1", " C1", "", "Ｃ", "😀"]
 _PRODUCTS = [*(f"P{index}" for index in range(30)), "p1", "P1 ", "Ｐ", "😀"]
 _BOUNDARY_TIMES = (
@@ -80,7 +80,7 @@ def _products(rng: random.Random) -> list[dict]:
             key,
             product_name=rng.choice(_TEXTS),
             category=rng.choice(("Kitchen & Dining", " KITCHEN & dining\t", "toys  and-games", "éclairage", "All", "")),
-            subcategory=rng.choice(("Pans", " Pans ", "pans", "Kites")),
+            subcategory=rng.choice(("Pans", " Pans\u00a0", "pans", "Kites")),
             unit_price=rng.choice(("20.00", "32.00", "8.00", "19.99", "20.00", "0")),
             unit_cost=rng.choice(("8.00", "7.99", "1.00", "8.00", "0.01", "3.00", "0")),
             supplier_lead_time_days=rng.choice((2.0, 5.9, 6.2, -0.5, -3.5, _NAN, None)),
@@ -98,7 +98,7 @@ def _customers(rng: random.Random) -> list[dict]:
             email=rng.choices((" ÖNA@Shop.Example\t", "@", "nobody"), (15, 2, 1))[0],
             age=rng.choice((17.9, 18.0, 25.9, 26.0, 35.0, 36.0, 50.0, 51.0, 65.0, 66.0, 100.9, 101.0, _NAN, None)),
             income_bracket=rng.choice(("low", " low", "Unknown", None)),
-            region=rng.choice(("Harbour Coast", "High Plains ", "harbour coast", "All", "")),
+            region=rng.choice(("Harbour Coast", "High Plains\u00a0", "harbour coast", "All", "")),
             acquisition_channel=rng.choice(("Radio", " Radio", "Search Ads")),
             acquisition_date=rng.choices(("2024-02-29", "2025-11-30", "2025-02-29", "2024-2-01"), (20, 6, 1, 1))[0],
             loyalty_tier=rng.choice(("Gold", "gold", "Silver ", "Platinum", "Bronze", "All", "Unknown")),
@@ -140,7 +140,7 @@ def _lines(rng: random.Random) -> list[dict]:
 def _csv_lines() -> list[dict]:
     variants = {
         "text": ('""', '"a,b"', '"say ""hi"""', '""""', 'a"b', '"a"b', '"open', ' "a"', " a ", "", "a,b", "x" * 20_000),
-        "whole": ("-0", "007", '"2"', "+1", "1.0", " 1", "1e2", "2147483647", "2147483648", "-2147483648", "٣", "-", ""),
+        "whole": ("-0", "007", '"2"', "+1", "1.0", " 1", "1e2", 2**31 - 1, 2**31, -(2**31), "٣", "-", ""),
         "price": ("1", "1.500", "1.505", ".5", "5.", "9999999999.99", "10000000000", "0" * 50 + "1." + "0" * 50, "NaN"),
         "rate": ("9.9999", "10", "0.00001", "-0.5"),
     }

@@ -32,7 +32,9 @@ def ranked(spark, *revenues):
     return products.rank_by_revenue(products.product_performance(star_of(spark, lines)))
 
 
-@pytest.mark.parametrize(("revenues", "classes", "point"), [((80, 15, 5), "ABC", ["P0"]), ((9,), "C", ["P0"]), ((0, 0), "CC", [])])
+@pytest.mark.parametrize(
+    ("revenues", "classes", "point"), [((80, 15, 5), "ABC", ["P0"]), ((9,), "C", ["P0"]), ((0, 0), "CC", [])]
+)
 def test_class_cuts_include_their_edge(spark, revenues, classes, point):
     ranking = ranked(spark, *revenues)
     labels = pairs(products.abc_classes(ranking), "product_id", "abc_revenue_class")
@@ -136,7 +138,7 @@ def test_trends_look_back_past_the_shown_period(shop):
 def test_estimated_active_customers_are_close(spark, request, data):
     data_dir = request.getfixturevalue(data)
     truth = defined_result("exact_active_customers", data_dir).to_pylist()
-    exact = {(row["full_date"], row["channel_name"]): (row["completed_orders"], row["active_customers"]) for row in truth}
+    exact = {(day, channel): counts for day, channel, *counts in map(dict.values, truth)}
     estimates = dashboard.approx_active_customers(spark, data_dir).collect()
     assert len(estimates) == 731 * 4
     for row in estimates:
@@ -152,7 +154,8 @@ def test_approximate_scores_are_close_to_their_fifth(spark, request, data):
     exact = defined_result("rfm_scores", data_dir).to_pylist()
     assert sorted(tuple(row)[:4] for row in rows) == sorted(tuple(row.values())[:4] for row in exact)
     fifth, slack = len(rows) / 5, 1 + len(rows) / 1_000
-    for score, measure, sign in (("r_score", "recency_days", -1), ("f_score", "frequency", 1), ("m_score", "monetary_value", 1)):
+    scales = (("r_score", "recency_days", -1), ("f_score", "frequency", 1), ("m_score", "monetary_value", 1))
+    for score, measure, sign in scales:
         merits = sorted(sign * row[measure] for row in rows)
         for row in rows:
             worse = bisect_left(merits, sign * row[measure])

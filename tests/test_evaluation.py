@@ -109,8 +109,8 @@ def test_permutation_importance_is_close_to_its_expectation(features):
     labels, rng = table[LABEL].to_numpy(), np.random.default_rng(5)
 
     def precision(shuffled: str | None) -> float:
-        columns = {name: rng.permutation(table[name]) if name == shuffled else table[name].to_numpy() for name in weights}
-        log_odds = sum(weights[name] * values for name, values in columns.items()) - 1
+        columns = {name: rng.permutation(table[name]) if name == shuffled else table[name] for name in weights}
+        log_odds = sum(weights[name] * np.asarray(values) for name, values in columns.items()) - 1
         return average_precision(np.round(1 / (1 + np.exp(-log_odds)), 4), labels)
 
     for name in weights:

@@ -48,7 +48,8 @@ def test_features_of_unusual_customers(spark):
 
 
 def test_lines_after_the_cutoff_change_only_the_label(spark):
-    future = [{**row, "order_timestamp": "2025-10-01 00:00:01", "order_status": "Completed", "channel": "APP"} for row in HISTORY]
+    just_after = {"order_timestamp": "2025-10-01 00:00:01", "order_status": "Completed", "channel": "APP"}
+    future = [row | just_after for row in HISTORY]
     before, after = (churn_features(clean_of(spark, lines, CUSTOMERS)) for lines in (HISTORY, HISTORY + future))
     assert_same_rows(after, before.withColumn(LABEL, 1 - F.col(LABEL)))
 

@@ -46,7 +46,8 @@ def test_coefficients_reach_the_minimum_found_by_newtons_method(spark, request,
     fitted = pairs(queries.logistic_coefficients(spark, data_dir), "input_name", "coefficient")
     matrix = defined_result("model_input_matrix", data_dir).to_pandas()
     design = matrix.pivot(index="customer_id", columns="input_name", values="input_value").fillna(0).assign(intercept=1)
-    labels = defined_result("churn_labels", data_dir).to_pandas().set_index("customer_id")[LABEL][design.index].to_numpy()
+    labelled = defined_result("churn_labels", data_dir).to_pandas().set_index("customer_id")
+    labels = labelled[LABEL][design.index].to_numpy()
     assert set(fitted) == set(design.columns)
 
     x, weights = design.to_numpy(), len(labels) / (2 * np.bincount(labels)[labels])

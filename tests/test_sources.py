@@ -22,10 +22,11 @@ COUNTS = BatchTable("counts", {"id": "string", "n": "int"}, key=["id"])
 def delivery(tmp_path):
     """Two order files and one file for each other feed. The malformed lines are made up for the test."""
     order = "O{},C1,2025-01-05 10:00:00,Web,{},P1,{},20.00,0,,Completed,3"
+    quoted, malformed = order.format(1, '"a,""b"""', 1), order.format(9, "x", "two")
     contents = {
         "orders/b 50%+ü.csv": ["header", order.format(3, "Cash", 1)],
-        "orders/a.csv": ["header", order.format(1, '"a,""b"""', 1), "", order.format(9, "x", "two"), order.format(2, "", 1)],
-        "raw_products.csv": ["﻿header", "P1,Kettle,Kitchen,Pans,20.00,8.00,4.0", "too,few"],
+        "orders/a.csv": ["header", quoted, "", malformed, order.format(2, "", 1)],
+        "raw_products.csv": ["\ufeffheader", "P1,Kettle,Kitchen,Pans,20.00,8.00,4.0", "too,few"],
         "customers/c.csv": ["header", "C1,Ona,Verlin,ona@shop.example,34.0,,Coast,Radio,2024-01-01,Gold"],
     }
     for name, lines in contents.items():
@@ -52,7 +53,8 @@ def test_intake_lands_files_in_order_and_quarantines_bad_lines(spark, delivery,
 
 def test_feeds_can_be_read_straight_from_csv(spark, delivery):
     feeds = read_feeds(spark, delivery)
-    assert [rows.count() for rows in (feeds.products, feeds.customers, feeds.orders, feeds.malformed_lines)] == [1, 1, 3, 2]
+    assert [rows.count() for rows in (feeds.products, feeds.customers, feeds.orders)] == [1, 1, 3]
+    assert feeds.malformed_lines.count() == 2
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
@@ -74,7 +76,8 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 
 def test_both_formats_round_trip_awkward_text(strained_spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "a\r", "\\", '\\"', "#a", "null", "語😀", "a\0b"]
+    texts = [None, "", " ", " a ", '"', '""', "a,b"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\\", '\\"', "#a", "null", "語😀", "a\0b"]
     rows = [(text, text, datetime(2025, 3, 9, 2, 30), Decimal("-0.10"), "x" * 50_000) for text in texts]
     table = small_table(strained_spark, rows, "a string, b string, at timestamp_ntz, n decimal(12,2), long string")
     table = table.select("a", "at", "n", "long", "b")

@@ -77,7 +77,8 @@ def test_triggers(spark, odd_dir, folder, stream_with_stops):
 def test_only_rows_beyond_the_allowed_delay_are_diverted(spark, inbox, folder):
     arrival = datetime(2025, 6, 18, 12)
     times = {"on time": "2025-06-15 12:00:00", "late": "2025-06-15 11:59:59", "invalid": "long ago"}
-    pq.write_table(landed("orders", [line(key, at, received_at=arrival) for key, at in times.items()]), inbox / "a.parquet")
+    rows = [line(key, at, received_at=arrival) for key, at in times.items()]
+    pq.write_table(landed("orders", rows), inbox / "a.parquet")
     runtime.wait_for(*daily_sales.start(runtime.read_order_stream(spark, str(inbox)), folder))
     assert [row.order_id for row in daily_sales.read_late_rows(spark, folder).collect()] == ["late"]
     assert [row.line_count for row in daily_sales.read(spark, folder).collect()] == [1]

@@ -47,7 +47,8 @@ def slice_star(star: Star, chosen: Slice) -> Star:
         orders = orders.where(F.col("channel_key").isin(keys))
     if chosen.tiers is not None or chosen.regions is not None:
         customers = star.dim_customer.where(_among(loyalty_tier=chosen.tiers, region=chosen.regions))
-        orders = lookup(orders, customers.select("customer_key"), "customer_key", "left_semi", "order_key", star.traffic)
+        customers = customers.select("customer_key")
+        orders = lookup(orders, customers, "customer_key", "left_semi", "order_key", star.traffic)
     if chosen.categories is not None:
         products = star.dim_product.where(_among(category=chosen.categories))
         items = lookup(items, products.select("product_key"), "product_key", "left_semi", traffic=star.traffic)

@@ -102,7 +102,9 @@ def churn_labels(
     )
 
 
-def recency_velocity_features(lines: DataFrame, customers: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)) -> DataFrame:
+def recency_velocity_features(
+    lines: DataFrame, customers: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)
+) -> DataFrame:
     """Tenure, days since the last purchase, and the pace of the last 30 days against that of the last 90."""
     activity = _aggregate(lines, cutoffs, [_activity()])
     return _with_tenure_and_recency(activity, customers).select(

@@ -154,8 +154,9 @@ def logistic_coefficients(rows: DataFrame, learner: Logistic = Logistic(toleranc
 
 
 def _constant_classifier(probability: float) -> Transformer:
-    constants = SQLTransformer(statement=f"SELECT *, {1 - probability}D AS _stays, {probability}D AS _churns FROM __THIS__")
-    return PipelineModel([constants, VectorAssembler(inputCols=["_stays", "_churns"], outputCol="probability")])
+    statement = f"SELECT *, {1 - probability}D AS _stays, {probability}D AS _churns FROM __THIS__"
+    as_vector = VectorAssembler(inputCols=["_stays", "_churns"], outputCol="probability")
+    return PipelineModel([SQLTransformer(statement=statement), as_vector])
 
 
 def _prepare(rows: DataFrame, exact_medians: bool, max_indicators: int) -> TrainingSet:

@@ -44,7 +44,7 @@ class Scorecard:
         return rows.withColumn(PROBABILITY, 1 / (1 + F.exp(-self._log_odds())))
 
     def _log_odds(self) -> Column:
-        numbers = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)) * weight for name, weight in self.per_unit.items())
+        numbers = (F.coalesce(name, F.lit(0.0)) * weight for name, weight in self.per_unit.items())
         matches = (
             first_match(((or_unknown(name) == level, weight) for level, weight in levels.items()), 0.0)
             for name, levels in self.per_level.items()

@@ -110,7 +110,8 @@ def _train(spark: SparkSession, options: Namespace) -> DataFrame:
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give every customer a churn probability, a risk tier and an action."""
     model = options.model or f"{options.output}/model/{training.MODEL}"
-    return risk_distribution(scoring.run_scoring(spark, model, f"{options.output}/features", f"{options.output}/scores"))
+    folders = f"{options.output}/features", f"{options.output}/scores"
+    return risk_distribution(scoring.run_scoring(spark, model, *folders))
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:

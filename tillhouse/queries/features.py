@@ -60,4 +60,5 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's place in the holdout or in a fold, and the training rows' class weights."""
     split = splits.stratified_split(churn_labels(spark, data_dir))
     is_training = ~F.col("is_holdout")
-    return split.withColumn("class_weight", F.when(is_training, splits.class_balance(split.where(is_training)).weight()))
+    balance = splits.class_balance(split.where(is_training))
+    return split.withColumn("class_weight", F.when(is_training, balance.weight()))

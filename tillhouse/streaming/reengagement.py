@@ -22,7 +22,12 @@ QUIET_DAYS = 45
 
 SPANS = BatchTable(
     "purchase_spans",
-    {"customer_id": "string", "span": "bigint", "first_purchase_at": "timestamp_ntz", "last_purchase_at": "timestamp_ntz"},
+    {
+        "customer_id": "string",
+        "span": "bigint",
+        "first_purchase_at": "timestamp_ntz",
+        "last_purchase_at": "timestamp_ntz",
+    },
     key=["customer_id", "span"],
 )
 TRIGGERS = BatchTable(

@@ -22,7 +22,8 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 def product_records(raw: DataFrame) -> DataFrame:
     """Each product's first row. The text is judged before the shuffle, so a cost lookup need not move it."""
-    return first_per_key(raw.withColumn("has_text", all_present("product_name", "category", "subcategory")), "product_id")
+    has_text = all_present("product_name", "category", "subcategory")
+    return first_per_key(raw.withColumn("has_text", has_text), "product_id")
 
 
 def product_rules() -> Rules:
@@ -51,4 +52,5 @@ def valid_products(records: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIM
         "standard_margin": margin.cast(CLEAN_PRODUCTS["standard_margin"]),
         "standard_margin_rate": rounded_ratio(margin, "unit_price", 4).cast(CLEAN_PRODUCTS["standard_margin_rate"]),
     }
-    return accepted(records, product_rules()).join(usual, "subcategory", "left").withColumns(derived).select(*CLEAN_PRODUCTS)
+    valid = accepted(records, product_rules())
+    return valid.join(usual, "subcategory", "left").withColumns(derived).select(*CLEAN_PRODUCTS)
