@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, is_completed, named
 from tillhouse.functions.numbers import money, money_total, ratio, ratio_or_zero, total
-from tillhouse.functions.times import SECONDS_PER_DAY, days, seconds_between
+from tillhouse.functions.times import SECONDS_PER_DAY, days, moment, seconds_between
 from tillhouse.operators.lookup import lookup
 from tillhouse.settings import CANCELLED, CHURN_HORIZON_DAYS, FEATURE_CUTOFF
 from tillhouse.warehouse.clean import CleanTables
@@ -219,11 +219,17 @@ def _habits(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, traffic: Da
     """Count history lines per channel, payment method and category in one aggregate, then read the counts."""
     categorized = lookup(lines, products.select("product_id", "category"), "product_id", traffic=traffic)
     attributes = ["channel", "payment_method", "category"]
+    as_of = (
+        F.struct(*named(cutoff_date=F.lit(cutoff), count=F.count_if(F.col("order_timestamp") <= moment(cutoff))))
+        for cutoff in sorted(set(cutoffs))
+    )
     counts = (
-        _observe(categorized, cutoffs)
-        .select(*_KEYS, F.posexplode(F.array(*attributes)).alias("attribute", "value"))
-        .groupBy(*_grouping(cutoffs), "attribute", "value")
-        .count()
+        categorized.where(F.col("order_timestamp") <= moment(max(cutoffs)))
+        .select("customer_id", "order_timestamp", F.posexplode(F.array(*attributes)).alias("attribute", "value"))
+        .groupBy("customer_id", "attribute", "value")
+        .agg(F.array(*as_of).alias("counts"))
+        .select("customer_id", "attribute", "value", F.inline("counts"))
+        .where(F.col("count") > 0)
     )
 
     def is_value_of(attribute: str) -> Column:

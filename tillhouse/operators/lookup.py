@@ -10,6 +10,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import shuffle_partitions
+
 HOT_KEY_SHARE = 0.002
 
 # Salts land on partitions by their hash, which evens out only if there are several for each partition.
@@ -43,8 +45,7 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), matches, how).drop("_key")
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_salts = max(partitions * _SALTS_PER_PARTITION, _FEWEST_SALTS)
+    all_salts = max(shuffle_partitions(facts.sparkSession) * _SALTS_PER_PARTITION, _FEWEST_SALTS)
     shares = hot_keys(facts if traffic is None else traffic, key)
     salts_by_key = F.map_from_arrays(F.lit(list(shares)), F.lit([ceil(share * all_salts) for share in shares.values()]))
 

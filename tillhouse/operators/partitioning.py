@@ -1,0 +1,24 @@
+"""One shuffle in place of several, where the data allows it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MAX_IMBALANCE = 1.5
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cluster_if_even(rows: DataFrame, key: str) -> DataFrame:
+    """Partition the rows by ``key``, so that later aggregates that include it need no shuffle of their own.
+
+    This gives up combining rows before the shuffle. One scan of the key therefore measures the partitions
+    first. If a hot key would overfill one, the rows are left as they are, and each aggregate combines and
+    shuffles for itself.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(key), F.lit(partitions))).count().collect()]
+    is_even = max(sizes, default=0) <= _MAX_IMBALANCE * sum(sizes) / partitions
+    return rows.repartition(key) if is_even else rows

@@ -22,18 +22,18 @@ LOYAL_ONLINE_SHOPPERS = slicing.Slice(
 
 def revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue and profit measures by month and sales channel."""
-    return measures.revenue_measures(inputs.star(spark, data_dir), ["year_month", "channel_name"])
+    return measures.revenue_measures(inputs.order_star(spark, data_dir), ["year_month", "channel_name"])
 
 
 def order_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and fulfilment measures by month and customer region."""
-    return measures.order_measures(inputs.star(spark, data_dir), ["year_month", "region"])
+    return measures.order_measures(inputs.order_star(spark, data_dir), ["year_month", "region"])
 
 
 def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer measures by quarter and loyalty tier."""
     by = ["calendar_year", "calendar_quarter", "loyalty_tier"]
-    return measures.customer_measures(inputs.star(spark, data_dir), by)
+    return measures.customer_measures(inputs.order_star(spark, data_dir), by)
 
 
 def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +44,22 @@ def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per sales channel against a year and a month earlier."""
-    return trends.revenue_growth(inputs.star(spark, data_dir), ["channel_name"])
+    return trends.revenue_growth(inputs.order_star(spark, data_dir), ["channel_name"])
 
 
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue per customer region against a year earlier."""
-    return trends.revenue_year_on_year(inputs.star(spark, data_dir), "quarter", ["region"])
+    return trends.revenue_year_on_year(inputs.order_star(spark, data_dir), "quarter", ["region"])
 
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per sales channel over the trailing 90 days, for every day."""
-    return trends.rolling_revenue(inputs.star(spark, data_dir), ["channel_name"])
+    return trends.rolling_revenue(inputs.order_star(spark, data_dir), ["channel_name"])
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active customers over the trailing 90 days, for every day and sales channel."""
-    return trends.approximate_active_customers(inputs.star(spark, data_dir))
+    return trends.approximate_active_customers(inputs.order_star(spark, data_dir))
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_measure_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measures for every combination of the month, channel, tier and region filters."""
-    return refresh_dashboard(inputs.star(spark, data_dir), scratch_folder(spark))
+    return refresh_dashboard(inputs.order_star(spark, data_dir), scratch_folder(spark))

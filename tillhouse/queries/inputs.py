@@ -44,6 +44,11 @@ def star(spark: SparkSession, data_dir: str) -> Star:
     return star_view(clean(spark, data_dir))
 
 
+def order_star(spark: SparkSession, data_dir: str) -> Star:
+    """The same star, laid out for a report that reads only the order fact."""
+    return star_view(clean_tables(read_feeds(spark, data_dir), by_order=True))
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn features at the default cutoff."""
     return churn_features(clean(spark, data_dir)).drop("cutoff_date")

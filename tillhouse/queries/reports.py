@@ -17,22 +17,22 @@ def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, margin and service per year."""
-    return kpis.yearly_kpis(inputs.star(spark, data_dir))
+    return kpis.yearly_kpis(inputs.order_star(spark, data_dir))
 
 
 def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main yearly figures with their growth."""
-    return kpis.executive_scorecard(inputs.star(spark, data_dir))
+    return kpis.executive_scorecard(inputs.order_star(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized revenue, profit and margin per month."""
-    return kpis.monthly_trend(inputs.star(spark, data_dir))
+    return kpis.monthly_trend(inputs.order_star(spark, data_dir))
 
 
 def calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's orders and revenue."""
-    return kpis.calendar_sales(inputs.star(spark, data_dir))
+    return kpis.calendar_sales(inputs.order_star(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,39 +92,39 @@ def margin_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in the next twelve."""
-    return cohorts.cohort_retention(inputs.star(spark, data_dir))
+    return cohorts.cohort_retention(inputs.order_star(spark, data_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention as a grid."""
-    return cohorts.cohort_matrix(inputs.star(spark, data_dir))
+    return cohorts.cohort_matrix(inputs.order_star(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, scored from 1 to 5."""
-    return rfm.rfm_scores(rfm.rfm_metrics(inputs.star(spark, data_dir)))
+    return rfm.rfm_scores(rfm.rfm_metrics(inputs.order_star(spark, data_dir)))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores from sketched cut points."""
-    return rfm.approximate_rfm_scores(rfm.rfm_metrics(inputs.star(spark, data_dir)).drop("total_gross_margin"))
+    return rfm.approximate_rfm_scores(rfm.rfm_metrics(inputs.order_star(spark, data_dir)).drop("total_gross_margin"))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's marketing segment."""
     attributes = ("region", "loyalty_tier")
-    segments = rfm.segment_customers(inputs.star(spark, data_dir), attributes=attributes)
+    segments = rfm.segment_customers(inputs.order_star(spark, data_dir), attributes=attributes)
     return segments.select("customer_id", *attributes, "rfm_combined", "customer_segment")
 
 
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, revenue and margin of each marketing segment."""
-    return rfm.rfm_summary(rfm.segment_customers(inputs.star(spark, data_dir)))
+    return rfm.rfm_summary(rfm.segment_customers(inputs.order_star(spark, data_dir)))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime orders, spend, margin and first-order value of every customer."""
-    return lifetime.customer_lifetime_value(inputs.star(spark, data_dir))
+    return lifetime.customer_lifetime_value(inputs.order_star(spark, data_dir))
 
 
 def first_order_values(spark: SparkSession, data_dir: str) -> DataFrame:

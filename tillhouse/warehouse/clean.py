@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.partitioning import cluster_if_even
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.schemas import CUSTOMER_ATTRIBUTES, MART, MART_PRODUCT_ATTRIBUTES
 from tillhouse.warehouse.customers import clean_customers
@@ -27,10 +28,17 @@ class CleanTables:
     traffic: DataFrame | None = None
 
 
-def clean_tables(feeds: Feeds) -> CleanTables:
-    """Clean the three feeds without storing anything."""
+def clean_tables(feeds: Feeds, by_order: bool = False) -> CleanTables:
+    """Clean the three feeds without storing anything.
+
+    With ``by_order``, and unless an order is hot, the shuffle that finds replays also brings each order's lines
+    together. That saves a shuffle in a query that goes on to roll them up.
+    """
+    orders = feeds.orders
+    if by_order:
+        orders = cluster_if_even(orders.where(F.col("order_id").isNotNull()), "order_id")
     products = clean_products(feeds.products)
-    lines = price_lines(clean_lines(feeds.orders), products, feeds.orders)
+    lines = price_lines(clean_lines(orders), products, feeds.orders)
     return CleanTables(products, clean_customers(feeds.customers), lines, feeds.orders)
 
 
