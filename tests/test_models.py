@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import by_key, line, pairs, star_of
@@ -64,6 +65,12 @@ def test_coefficients_reach_the_minimum_found_by_newtons_method(spark, request,
     assert objective(np.array([fitted[name] for name in design.columns])) == pytest.approx(objective(best), rel=2e-4)
 
 
+@pytest.mark.parametrize("learner", [Logistic(max_iterations=2), Forest(trees=2)], ids=["Logistic", "Forest"])
+def test_models_score_in_a_session_that_has_used_an_observation(features, learner):
+    size = features.observe(Observation(), F.count("*").alias("rows")).count()
+    assert len(models.fit_model(features, learner).predict(features).collect()) == size
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_gives_no_coefficients_but_still_a_model(features, label):
     rows = features.where(F.col(LABEL) == label)

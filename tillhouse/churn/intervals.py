@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.churn.models import without_summary
 from tillhouse.functions.columns import is_completed, named
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import date_of_key
@@ -101,7 +102,7 @@ def _fit_rate(gaps: DataFrame) -> GeneralizedLinearRegressionModel:
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="bought", offsetCol="log_days", predictionCol="rate", regParam=1e-4, tol=1e-3
     )
-    return regression.fit(_with_predictors(steps))
+    return without_summary(regression.fit(_with_predictors(steps)))
 
 
 def _with_predictors(steps: DataFrame) -> DataFrame:

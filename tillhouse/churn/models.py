@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,9 +108,9 @@ class TrainingSet:
             return _constant_classifier(self.balance.churn_rate)
         match learner:
             case Logistic():
-                return learner.estimator(self.balance.rows).fit(self.vectors)
+                return without_summary(learner.estimator(self.balance.rows).fit(self.vectors))
             case Forest():
-                return learner.estimator().fit(self.vectors)
+                return without_summary(learner.estimator().fit(self.vectors))
             case Boosting():
                 (fits,) = boost([self.vectors], [learner])
                 return BoostedTreesModel.of(fits.ensemble(learner))
@@ -153,6 +154,16 @@ def logistic_coefficients(rows: DataFrame, learner: Logistic = Logistic(toleranc
     return small_table(rows.sparkSession, effects, "input_name string, coefficient double")
 
 
+def without_summary(model: JavaModel) -> JavaModel:
+    """Drop an MLlib model's training summary.
+
+    The summary holds the session and would travel with every scoring task. That fails outright once the session
+    has used an ``Observation``.
+    """
+    model._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
+    return model
+
+
 def _constant_classifier(probability: float) -> Transformer:
     statement = f"SELECT *, {1 - probability}D AS _stays, {probability}D AS _churns FROM __THIS__"
     as_vector = VectorAssembler(inputCols=["_stays", "_churns"], outputCol="probability")

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike ``checkpoint()``, a Parquet copy is compressed, lets each reader prune columns, and tells
@@ -37,5 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
