@@ -25,11 +25,15 @@ def split(features):
     return stratified_split(features)
 
 
+def kind(learner):
+    return type(learner).__name__
+
+
 def roc_auc(rows, score=PROBABILITY):
     return ranking_metrics(rows.where(F.col(score).isNotNull()), score=score).first().roc_auc
 
 
-@pytest.mark.parametrize("learner", [Logistic(), Forest(), Boosting()], ids=lambda learner: type(learner).__name__)
+@pytest.mark.parametrize("learner", [Logistic(), Forest(), Boosting()], ids=kind)
 def test_a_model_rivals_recency_and_survives_saving(spark, split, tmp_path, learner):
     model, holdout = models.fit_model(split.where("NOT is_holdout"), learner), split.where("is_holdout")
     assert roc_auc(model.predict(holdout)) > roc_auc(holdout, "recency_days") - 0.01
@@ -65,12 +69,18 @@ def test_coefficients_reach_the_minimum_found_by_newtons_method(spark, request,
     assert objective(np.array([fitted[name] for name in design.columns])) == pytest.approx(objective(best), rel=2e-4)
 
 
-@pytest.mark.parametrize("learner", [Logistic(max_iterations=2), Forest(trees=2)], ids=["Logistic", "Forest"])
+@pytest.mark.parametrize("learner", [Logistic(max_iterations=2), Forest(trees=2)], ids=kind)
 def test_models_score_in_a_session_that_has_used_an_observation(features, learner):
     size = features.observe(Observation(), F.count("*").alias("rows")).count()
     assert len(models.fit_model(features, learner).predict(features).collect()) == size
 
 
+@pytest.mark.parametrize("learner", [Logistic(max_iterations=30), Forest(trees=5), Boosting(rounds=5)], ids=kind)
+def test_a_fit_does_not_depend_on_how_the_rows_are_stored(features, learner):
+    one, other = (models.fit_model(rows, learner) for rows in (features, features.repartition(3, "age")))
+    assert_same_rows(one.predict(features), other.predict(features))
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_gives_no_coefficients_but_still_a_model(features, label):
     rows = features.where(F.col(LABEL) == label)

@@ -174,7 +174,7 @@ def _prepare(rows: DataFrame, exact_medians: bool, max_indicators: int) -> Train
     balance = class_balance(rows)
     if balance.rows == 0:
         raise ValueError("There are no rows to train on")
-    encoder, slots = fit_inputs(rows, exact_medians).encoder(rows, max_indicators)
+    encoder, slots = fit_inputs(rows, exact_medians).repeatable().encoder(rows, max_indicators)
 
     fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,6 +4,7 @@ No job uses a watermark. A replay or a late line can come months after its order
 exactly, so state is never evicted. It is kept small, and in RocksDB rather than on the heap.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -31,12 +32,12 @@ _STATE_SETTINGS = {
 
 def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed order feed as a stream, from a folder that receives Parquet files or from a single file."""
-    parent, name = path.rstrip("/").rsplit("/", 1)
+    parent, name = posixpath.split(path.rstrip("/"))
     reader = spark.readStream.schema(ddl(LANDED["orders"]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
