@@ -18,6 +18,7 @@ from tillhouse.churn.models import without_summary
 from tillhouse.functions.columns import is_completed, named
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import date_of_key
+from tillhouse.operators.partitioning import shuffle_partitions
 from tillhouse.settings import CHURN_HORIZON_DAYS
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
@@ -68,7 +69,8 @@ def next_purchase_forecast(star: Star, as_of: date | None = None, horizon_days:
     starts = [step * STEP_DAYS for step in range(ceil(max(OUTLOOK_DAYS, horizon_days) / STEP_DAYS))]
     ahead = F.col("days_ahead")
     # Partitioning before the rows multiply spares the window and the aggregate a larger shuffle.
-    future = buyers.repartition("customer_key").withColumn("days_ahead", F.explode(F.lit(starts)))
+    future = buyers.repartition(shuffle_partitions(gaps.sparkSession), "customer_key")
+    future = future.withColumn("days_ahead", F.explode(F.lit(starts)))
     if gaps.where(~is_open).isEmpty():
         future = future.withColumn("rate", F.lit(None).cast("double"))
     else:
@@ -95,6 +97,7 @@ def _fit_rate(gaps: DataFrame) -> GeneralizedLinearRegressionModel:
     wait, waited = F.coalesce("next_gap_days", "silent_days"), F.col("waited")
     steps = (
         gaps.where(wait > 0)
+        .repartition(shuffle_partitions(gaps.sparkSession), "customer_key")
         .withColumn("waited", F.explode(F.sequence(F.lit(0), wait - 1, F.lit(STEP_DAYS))))
         .withColumn("log_days", F.log(F.least(wait - waited, F.lit(STEP_DAYS))))
         .withColumn("bought", F.when(F.col("next_gap_days") <= waited + STEP_DAYS, 1.0).otherwise(0.0))
@@ -102,7 +105,11 @@ def _fit_rate(gaps: DataFrame) -> GeneralizedLinearRegressionModel:
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="bought", offsetCol="log_days", predictionCol="rate", regParam=1e-4, tol=1e-3
     )
-    return without_summary(regression.fit(_with_predictors(steps)))
+    observations = _with_predictors(steps).select("features", "bought", "log_days").persist()
+    try:
+        return without_summary(regression.fit(observations))
+    finally:
+        observations.unpersist()
 
 
 def _with_predictors(steps: DataFrame) -> DataFrame:
