@@ -39,12 +39,13 @@ def delivery(tmp_path):
 def test_intake_lands_files_in_order_and_quarantines_bad_lines(spark, delivery, tmp_path):
     landing = str(tmp_path / "landing")
     run_intake(spark, delivery, landing)
-    log = by_key(run_intake(spark, delivery, landing), "file_name")
+    log = by_key(run_intake(spark, delivery, landing, after_position=100), "file_name")
     assert set(log) == {"a.csv", "b 50%+ü.csv", "raw_products.csv", "c.csv"}
     assert tuple(log["a.csv"]) == ("orders", "a.csv", 5, 2, 1, 2, 3)
 
     orders = read_feed(spark, landing, "orders").orderBy("feed_seq").collect()
     assert [(row.order_id, row.payment_method) for row in orders] == [("O1", 'a,"b"'), ("O2", None), ("O3", "Cash")]
+    assert [row.feed_seq for row in orders] == [102, 105, 107]
     assert all(row.unit_price == Decimal("20.00") and row.received_at is not None for row in orders)
     malformed = by_key(tables.read_table(spark, landing, "malformed_lines"), "feed_name")
     assert tuple(malformed["products"]) == ("products", "raw_products.csv", 3, "too,few")

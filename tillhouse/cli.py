@@ -28,7 +28,8 @@ from tillhouse.plans import (
 from tillhouse.session import build_session
 from tillhouse.settings import CALENDAR, CHURN_HORIZON_DAYS, FEATURE_CUTOFF, Period
 from tillhouse.sources.feeds import read_feed
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.schemas import LANDED
+from tillhouse.sources.tables import read_table, table_path
 from tillhouse.streaming import customer_activity, daily_sales, priced_lines, reengagement, runtime
 from tillhouse.warehouse.clean import analytical_mart
 from tillhouse.warehouse.customers import clean_customers
@@ -62,7 +63,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _intake(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land delivered CSV files as typed tables."""
-    return intake.run_intake(spark, options.input, f"{options.output}/landing").orderBy("feed_name", "file_name")
+    log = intake.run_intake(spark, options.input, f"{options.output}/landing", options.after_position)
+    return log.orderBy("feed_name", "file_name")
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,12 +139,12 @@ def _export(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Apply one delivery to an incrementally loaded table."""
+    """Apply one landed delivery to an incrementally loaded table."""
     folder = f"{options.output}/incremental/{options.what}"
     if options.what == "customer-keys":
-        incremental.merge_customer_keys(spark, {options.batch: read_feed(spark, options.input, "customers")}, folder)
+        incremental.merge_customer_keys(spark, {options.batch: _landed(spark, options.input, "customers")}, folder)
         return
-    delivery = {options.batch: read_feed(spark, options.input, "orders")}
+    delivery = {options.batch: _landed(spark, options.input, "orders")}
     products = clean_products(read_feed(spark, options.catalog or options.input, "products"))
     if options.what == "lines":
         incremental.load_lines(spark, delivery, products, folder)
@@ -167,6 +169,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             runtime.wait_for(reengagement.start(orders, folder, options.every))
 
 
+def _landed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
+    """A delivery as a table. Read straight from CSV files, its positions would start over."""
+    return read_table(spark, input_dir, f"raw_{feed}", LANDED[feed])
+
+
 def _training_settings(options: Namespace) -> training.TrainingSettings:
     axes = (options.rounds, options.learning_rates, options.depths, options.l2_penalties)
     return training.TrainingSettings(grid=Grid(*map(tuple, axes)))
@@ -188,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("output", help="folder with the outputs of all stages")
         return sub
 
-    run, _, clean = (add(command, reads_feeds=True) for command in (_run, _intake, _clean))
+    run, land, clean = (add(command, reads_feeds=True) for command in (_run, _intake, _clean))
     load, _, sql, feature, backfill, train, score, _ = map(
         add, (_load, _report, _sql, _features, _backfill, _train, _score, _check)
     )
@@ -211,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--depths", type=int, nargs="+", default=grid.max_depths)
         sub.add_argument("--l2-penalties", type=float, nargs="+", default=grid.l2_penalties)
     run.add_argument("--restart", action="store_true", help="run every stage even if an unfinished run did some")
+    land.add_argument("--after-position", type=int, default=0, help="the highest feed_seq of earlier deliveries")
     statement = sql.add_mutually_exclusive_group(required=True)
     statement.add_argument("--text", help="the statement")
     statement.add_argument("--file", help="a UTF-8 file that holds the statement")

@@ -13,18 +13,20 @@ from tillhouse.sources.schemas import FEED_FIELDS
 from tillhouse.sources.tables import write_table
 
 
-def run_intake(spark: SparkSession, input_dir: str, landing_dir: str) -> DataFrame:
+def run_intake(spark: SparkSession, input_dir: str, landing_dir: str, after_position: int = 0) -> DataFrame:
     """Write ``raw_products``, ``raw_customers``, ``raw_orders`` and ``malformed_lines``; return ``intake_log``.
 
     The log accounts for every line of every file. No business rule applies yet: an impossible date is
     still well-formed text. ``csv_feeds.read_lines`` says where in ``input_dir`` the files are expected.
+
+    For a delivery that continues an earlier one, pass that one's highest ``feed_seq`` as ``after_position``.
     """
     parsed = side_by_side(spark, [partial(csv_feeds.parse_feed, spark, input_dir, feed) for feed in FEED_FIELDS])
     feeds = dict(zip(FEED_FIELDS, parsed))
     outputs = {
         "intake_log": union_all(_file_log(lines, feed) for feed, lines in feeds.items()),
         "malformed_lines": union_all(csv_feeds.malformed_lines(lines, feed) for feed, lines in feeds.items()),
-        **{f"raw_{feed}": csv_feeds.landed_rows(lines, feed) for feed, lines in feeds.items()},
+        **{f"raw_{feed}": csv_feeds.landed_rows(lines, feed, after_position) for feed, lines in feeds.items()},
     }
     log, *_ = side_by_side(spark, [partial(write_table, rows, landing_dir, name) for name, rows in outputs.items()])
     return log

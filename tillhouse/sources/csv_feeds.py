@@ -58,10 +58,10 @@ def parse_lines(lines: DataFrame, fields: Schema) -> DataFrame:
     return judged.select(*lines.columns, *named(**typed), "is_malformed")
 
 
-def landed_rows(parsed: DataFrame, feed: str) -> DataFrame:
+def landed_rows(parsed: DataFrame, feed: str, after_position: int = 0) -> DataFrame:
     """The well-formed records of ``parse_lines`` as a landed feed, with file order as ``feed_seq``."""
     records = parsed.where(is_record() & ~F.col("is_malformed"))
-    return records.withColumnRenamed("line_id", "feed_seq").select(*LANDED[feed])
+    return records.withColumn("feed_seq", F.col("line_id") + after_position).select(*LANDED[feed])
 
 
 def malformed_lines(parsed: DataFrame, feed: str) -> DataFrame:

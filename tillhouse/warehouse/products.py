@@ -14,6 +14,9 @@ from tillhouse.sources.schemas import CLEAN_PRODUCTS
 DEFAULT_LEAD_TIME_DAYS = 5
 _LEAD_TIME = "supplier_lead_time_days"
 
+# Subcategories are few and large. Should their medians not be broadcast, each is joined in this many tasks.
+_SUBCATEGORY_SALTS = 64
+
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """One valid record per product, with its standard margin."""
@@ -43,7 +46,13 @@ def valid_products(records: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIM
     A missing lead time takes the median of all records in the subcategory, valid or not, or else the default.
     """
     records = records.withColumn("subcategory", strip("subcategory"))
-    usual = whole_median(records, _LEAD_TIME, by=["subcategory"])
+    usual = (
+        whole_median(records, _LEAD_TIME, by=["subcategory"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SUBCATEGORY_SALTS - 1))))
+        # Grouping shows the optimizer that the join adds no rows, so queries without lead times skip it.
+        .groupBy("subcategory", "salt")
+        .agg(F.max("median").alias("median"))
+    )
     margin = F.col("unit_price") - F.col("unit_cost")
     derived = {
         "product_name": strip("product_name"),
@@ -52,5 +61,6 @@ def valid_products(records: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIM
         "standard_margin": margin.cast(CLEAN_PRODUCTS["standard_margin"]),
         "standard_margin_rate": rounded_ratio(margin, "unit_price", 4).cast(CLEAN_PRODUCTS["standard_margin_rate"]),
     }
-    valid = accepted(records, product_rules())
-    return valid.join(usual, "subcategory", "left").withColumns(derived).select(*CLEAN_PRODUCTS)
+    salt = F.pmod(F.xxhash64("product_id"), F.lit(_SUBCATEGORY_SALTS)).cast("int")
+    valid = accepted(records, product_rules()).withColumn("salt", salt)
+    return valid.join(usual, ["subcategory", "salt"], "left").withColumns(derived).select(*CLEAN_PRODUCTS)
