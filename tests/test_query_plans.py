@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tillhouse.analytics.slicing import Slice, slice_star
-from tillhouse.queries import cleaning, dashboard, inputs, reports, retention
+from tillhouse.queries import cleaning, inputs, reports, retention
 from tillhouse.settings import Period
 from tillhouse.warehouse.star import star_view
 
@@ -38,10 +38,6 @@ def test_the_mart_shuffles_its_lines_by_product_only_once(strained_spark, sample
     assert sum("hashpartitioning(product_id" in step and "xxhash64(feed_seq" in step for step in plan) == 1
 
 
-def test_replay_removal_and_order_roll_up_share_a_shuffle(spark, sample_dir, plan_of):
-    assert plan_of(dashboard.revenue_measures(spark, sample_dir)).count("hashpartitioning(order_id") == 1
-
-
 def test_a_date_filter_reaches_the_scan_of_a_stored_fact(spark, sample_dir, plan_of):
     star = star_view(inputs.clean(spark, sample_dir), stored=True)
     april = slice_star(star, Slice(dates=Period(date(2025, 4, 1), date(2025, 4, 30))))

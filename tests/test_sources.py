@@ -11,7 +11,7 @@ from tests.builders import by_key, pairs
 from tests.comparison import assert_same_rows
 from tillhouse.operators.frames import small_table
 from tillhouse.plans.intake import run_intake
-from tillhouse.sources import batches, csv_feeds, scratch, tables
+from tillhouse.sources import batches, csv_feeds, files, scratch, tables
 from tillhouse.sources.batches import BatchStore, BatchTable
 from tillhouse.sources.feeds import read_feed, read_feeds
 
@@ -93,6 +93,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_only_scratch_copies_can_be_released(spark, tmp_path):
+    table = tables.write_table(spark.range(3), str(tmp_path), "kept")
+    copy = scratch.materialize(table)
+    (path, *_) = copy.inputFiles()
+    scratch.release(copy, table)
+    assert not files.exists(spark, path)
+    assert table.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

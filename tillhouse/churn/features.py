@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, is_completed, named
 from tillhouse.functions.numbers import money, money_total, ratio, ratio_or_zero, total
 from tillhouse.functions.times import SECONDS_PER_DAY, days, moment, seconds_between
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.settings import CANCELLED, CHURN_HORIZON_DAYS, FEATURE_CUTOFF
 from tillhouse.warehouse.clean import CleanTables
 
@@ -118,7 +118,7 @@ def spend_features(priced_lines: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)
 
 
 def behaviour_features(
-    lines: DataFrame, products: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: DataFrame | None = None
+    lines: DataFrame, products: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: Traffic | None = None
 ) -> DataFrame:
     """Returned and cancelled lines per order, usual channel and payment, and the number of categories bought."""
     friction = _aggregate(lines, cutoffs, [_friction()])
@@ -215,7 +215,7 @@ def _friction() -> _FeatureGroup:
     )
 
 
-def _habits(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, traffic: DataFrame | None) -> DataFrame:
+def _habits(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, traffic: Traffic | None) -> DataFrame:
     """Count history lines per channel, payment method and category in one aggregate, then read the counts."""
     categorized = lookup(lines, products.select("product_id", "category"), "product_id", traffic=traffic)
     attributes = ["channel", "payment_method", "category"]

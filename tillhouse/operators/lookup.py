@@ -4,21 +4,89 @@ The stores' walk-in account and the best-selling products are such keys: a plain
 send all their lines to one task.
 """
 
-from math import ceil
-from weakref import WeakKeyDictionary
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.partitioning import shuffle_partitions
+from tillhouse.functions.columns import ColumnOrName, as_column, first_match
 
-HOT_KEY_SHARE = 0.002
+# A key is hot once it alone would fill this much of an average shuffle partition.
+_HOT_PARTITION_SHARE = 0.25
 
 # Salts land on partitions by their hash, which evens out only if there are several for each partition.
 _SALTS_PER_PARTITION = 16
 _FEWEST_SALTS = 4_096
 
-_hot_keys: WeakKeyDictionary[DataFrame, dict[str, dict]] = WeakKeyDictionary()
+# The sketch tracks several times the keys that it reports, within the range that Spark allows.
+_TRACKED_PER_REPORTED = 8
+_FEWEST_TRACKED, _MOST_TRACKED = 2_048, 1_000_000
+_PARTITIONS_PER_SKETCH = 256
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class Traffic:
+    """How the rows of a large table are spread over its ``keys``. One scan, on first use, covers all of them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    aliases: Mapping[str, str] = field(default_factory=dict)
+    _hot: dict[str, dict] = field(default_factory=dict, repr=False)
+
+    def known_as(self, **aliases: str) -> "Traffic":
+        """The same traffic, and the same scan, for tables that give the keys other names."""
+        return replace(self, aliases=aliases)
+
+    def hot_keys(self, key: str) -> dict[object, float]:
+        """The values that would overfill a shuffle partition, with their estimated shares of the rows.
+
+        There are at most four for each partition, whatever the size of the table.
+        """
+        if not self._hot:
+            self._hot.update(self._sketch())
+        return self._hot[self.aliases.get(key, key)]
+
+    def salts(self, key: str, value: ColumnOrName | None = None) -> Column:
+        """Into how many parts to split the rows that have this ``value`` of the key: 1 unless it is hot."""
+        everywhere = max(shuffle_partitions(self.rows.sparkSession) * _SALTS_PER_PARTITION, _FEWEST_SALTS)
+        by_salts = defaultdict(list)
+        for hot, share in self.hot_keys(key).items():
+            by_salts[2 ** ceil(log2(share * everywhere))].append(hot)
+        column = as_column(key if value is None else value)
+        cases = [(column.isin(values), salts) for salts, values in sorted(by_salts.items())]
+        return first_match(cases, 1) if cases else F.lit(1)
+
+    def _sketch(self) -> dict[str, dict]:
+        """Merge frequent-items sketches in groups of tasks, so that no single task receives them all."""
+        partitions = shuffle_partitions(self.rows.sparkSession)
+        hot_share = _HOT_PARTITION_SHARE / partitions
+        reported = min(ceil(1 / hot_share), _MOST_TRACKED)
+        tracked = min(max(reported * _TRACKED_PER_REPORTED, _FEWEST_TRACKED), _MOST_TRACKED)
+        groups = self.rows.groupBy(F.spark_partition_id() % ceil(partitions / _PARTITIONS_PER_SKETCH)).agg(
+            F.count("*").alias("_size"),
+            *(F.call_function("approx_top_k", key, F.lit(reported), F.lit(tracked)).alias(key) for key in self.keys),
+        )
+        # A key that is hot in the table is hot in some group.
+        frequent = (F.filter(key, lambda top: top["count"] >= F.col("_size") * hot_share) for key in self.keys)
+        summaries = groups.select("_size", *frequent).collect()
+
+        size = sum(summary[0] for summary in summaries)
+        hot = {}
+        for index, key in enumerate(self.keys, start=1):
+            shares = defaultdict(float)
+            for summary in summaries:
+                for value, count in summary[index]:
+                    shares[value] += count / size
+            hot[key] = {value: share for value, share in shares.items() if value is not None and share >= hot_share}
+        return hot
 
 
 def lookup(
@@ -26,52 +94,24 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: str = "left",
-    spread_by: str = "feed_seq",
-    traffic: DataFrame | None = None,
+    spread_by: ColumnOrName = "feed_seq",
+    traffic: Traffic | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per ``key``.
+    """Join ``facts`` to a ``dimension`` that has one row, or a few, per ``key``.
 
-    A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond it, each hot key is
-    salted in proportion to its share of the facts, and only the dimension rows of those keys are copied.
+    Each hot key is salted in proportion to its share of the facts, and only the dimension rows of those keys
+    are copied. Facts without a key match nothing and are spread too. Whether the dimension is small enough to
+    broadcast is left to the optimizer.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: A column that varies among the facts of one key. Salting by its hash, not at random,
             lets a retried task send every row where it went before.
-        traffic: Rows with about the same key frequencies as ``facts`` that are cheaper to scan.
+        traffic: The key's frequencies, from rows that are cheaper to scan than ``facts``.
     """
-    dimension = dimension.withColumnRenamed(key, "_key")
-    matches = F.col(key) == F.col("_key")
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), matches, how).drop("_key")
-
-    all_salts = max(shuffle_partitions(facts.sparkSession) * _SALTS_PER_PARTITION, _FEWEST_SALTS)
-    shares = hot_keys(facts if traffic is None else traffic, key)
-    salts_by_key = F.map_from_arrays(F.lit(list(shares)), F.lit([ceil(share * all_salts) for share in shares.values()]))
-
-    def salts(name: str) -> Column:
-        return F.when(F.col(name).isin(list(shares)), salts_by_key[F.col(name)]).otherwise(1) if shares else F.lit(1)
-
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts("_key") - 1)))
+    traffic = traffic or Traffic(facts, [key])
+    salts = F.explode(F.sequence(F.lit(0), traffic.salts(key, "_key") - 1))
+    copies = dimension.withColumnRenamed(key, "_key").withColumn("_salt", salts)
     # With the salt as an expression, a second lookup by the same key finds the facts partitioned already.
-    salt = F.pmod(F.xxhash64(spread_by), salts(key)).cast("int")
-    return facts.join(copies, matches & (salt == F.col("_salt")), how).drop("_key", "_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for the rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
-    """The keys on at least ``HOT_KEY_SHARE`` of the rows, with their estimated shares.
-
-    A frequent-items sketch finds them in one scan of one column. The answer is kept as long as ``rows`` is.
-    """
-    known = _hot_keys.setdefault(rows, {})
-    if key not in known:
-        most_frequent = F.call_function("approx_top_k", F.col(key), F.lit(round(1 / HOT_KEY_SHARE)))
-        size, counts = rows.where(F.col(key).isNotNull()).agg(F.count("*"), most_frequent).first()
-        known[key] = {value: count / size for value, count in counts if count >= HOT_KEY_SHARE * size}
-    return known[key]
+    salt = F.pmod(F.hash(F.xxhash64(spread_by)), F.nvl2(key, traffic.salts(key), F.lit(2**31 - 1)))
+    return facts.join(copies, (F.col(key) == F.col("_key")) & (salt == F.col("_salt")), how).drop("_key", "_salt")

@@ -12,7 +12,7 @@ from tillhouse.queries import inputs
 from tillhouse.settings import FEATURE_CUTOFF
 from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.warehouse.lines import clean_lines
+from tillhouse.warehouse.lines import clean_lines, line_traffic
 
 FIRST_BACKFILL_CUTOFF = date(2024, 4, 1)
 
@@ -47,7 +47,7 @@ def spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and cancellation rates, habits and category breadth at the cutoff."""
     orders, products = read_feed(spark, data_dir, "orders"), inputs.products(spark, data_dir)
-    return features.behaviour_features(clean_lines(orders), products, traffic=orders).drop("cutoff_date")
+    return features.behaviour_features(clean_lines(orders), products, traffic=line_traffic(orders)).drop("cutoff_date")
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.sources.feeds import read_feed, read_feeds
 from tillhouse.sources.tables import table_path
 from tillhouse.warehouse.clean import CleanTables, clean_tables
 from tillhouse.warehouse.customers import clean_customers
-from tillhouse.warehouse.lines import clean_lines, price_lines
+from tillhouse.warehouse.lines import clean_lines, line_traffic, price_lines
 from tillhouse.warehouse.products import clean_products
 from tillhouse.warehouse.star import Star, star_view
 
@@ -31,7 +31,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines with cost, revenue and margin."""
     orders = read_feed(spark, data_dir, "orders")
-    return price_lines(clean_lines(orders), products(spark, data_dir), traffic=orders)
+    return price_lines(clean_lines(orders), products(spark, data_dir), line_traffic(orders))
 
 
 def clean(spark: SparkSession, data_dir: str) -> CleanTables:
@@ -44,11 +44,6 @@ def star(spark: SparkSession, data_dir: str) -> Star:
     return star_view(clean(spark, data_dir))
 
 
-def order_star(spark: SparkSession, data_dir: str) -> Star:
-    """The same star, laid out for a report that reads only the order fact."""
-    return star_view(clean_tables(read_feeds(spark, data_dir), by_order=True))
-
-
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn features at the default cutoff."""
     return churn_features(clean(spark, data_dir)).drop("cutoff_date")

@@ -84,5 +84,5 @@ def retention_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every buyer with contact details, segment, risk and action as CSV."""
-    star, scored = inputs.order_star(spark, data_dir), inputs.scored(spark, data_dir)
+    star, scored = inputs.star(spark, data_dir), inputs.scored(spark, data_dir)
     return export_activation_list(star, scored, scratch_folder(spark))

@@ -40,15 +40,26 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that is removed when this application ends, and return its path."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    store, location = _locate(spark, folder)
-    if store.exists(location):
-        raise FileExistsError(f"{folder} already exists")
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return folder
+class OwnFolder:
+    """A new folder that this application makes, and removes on request or at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{name}"
+        self._store, self._location = _locate(spark, self.path)
+        if self._store.exists(self._location):
+            raise FileExistsError(f"{self.path} already exists")
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers that know nothing of Hadoop's defaults."""
+        return self._store.makeQualified(self._location).toUri().toString()
+
+    def remove(self) -> None:
+        """Delete the folder and all that was put into it."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,33 +1,40 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Sequence
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+_copies: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, in which MLlib's own checkpoints go too.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    A session on a single machine that names none uses a folder in its warehouse directory.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def new_scratch(spark: SparkSession) -> files.OwnFolder:
+    """A new, empty folder in the shared folder, which lasts until it is removed or this application ends."""
+    return files.OwnFolder(spark, shared_folder(spark), f"tillhouse-{uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as this application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{uuid4().hex}")
+    """The path of a new scratch folder that lasts as long as this application."""
+    return new_scratch(spark).path
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +44,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = new_scratch(spark)
+    path = f"{folder.path}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    stored = stored.select(*rows.columns) if partition_by else stored
+    _copies[stored] = folder
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Delete copies that ``materialize`` returned and that nothing will read again. Other frames are left alone."""
+    for copy in copies:
+        folder = _copies.pop(copy, None)
+        if folder is not None:
+            folder.remove()

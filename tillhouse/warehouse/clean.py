@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.partitioning import cluster_if_even
+from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.schemas import CUSTOMER_ATTRIBUTES, MART, MART_PRODUCT_ATTRIBUTES
 from tillhouse.warehouse.customers import clean_customers
-from tillhouse.warehouse.lines import clean_lines, price_lines
+from tillhouse.warehouse.lines import clean_lines, line_traffic, price_lines
 from tillhouse.warehouse.products import clean_products
 
 
@@ -18,28 +17,25 @@ from tillhouse.warehouse.products import clean_products
 class CleanTables:
     """Valid products, valid customers, and the valid order lines priced with those products.
 
-    While the lines are not stored, ``traffic`` is the raw order feed: joins find their hot customers and
+    While the lines are not stored, ``traffic`` is that of the raw order feed: joins find their hot customers and
     products there without running the cleaning twice.
     """
 
     products: DataFrame
     customers: DataFrame
     lines: DataFrame
-    traffic: DataFrame | None = None
+    traffic: Traffic | None = None
 
+    def __post_init__(self) -> None:
+        if self.traffic is None:
+            object.__setattr__(self, "traffic", line_traffic(self.lines))
 
-def clean_tables(feeds: Feeds, by_order: bool = False) -> CleanTables:
-    """Clean the three feeds without storing anything.
 
-    With ``by_order``, and unless an order is hot, the shuffle that finds replays also brings each order's lines
-    together. That saves a shuffle in a query that goes on to roll them up.
-    """
-    orders = feeds.orders
-    if by_order:
-        orders = cluster_if_even(orders.where(F.col("order_id").isNotNull()), "order_id")
-    products = clean_products(feeds.products)
-    lines = price_lines(clean_lines(orders), products, feeds.orders)
-    return CleanTables(products, clean_customers(feeds.customers), lines, feeds.orders)
+def clean_tables(feeds: Feeds) -> CleanTables:
+    """Clean the three feeds without storing anything."""
+    products, traffic = clean_products(feeds.products), line_traffic(feeds.orders)
+    lines = price_lines(clean_lines(feeds.orders), products, traffic)
+    return CleanTables(products, clean_customers(feeds.customers), lines, traffic)
 
 
 def analytical_mart(clean: CleanTables) -> DataFrame:

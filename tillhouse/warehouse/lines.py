@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import money
 from tillhouse.functions.text import recode
 from tillhouse.functions.times import parse_timestamp, year_month
 from tillhouse.operators.duplicates import collapse_copies
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.operators.rules import Rules, accepted
 from tillhouse.settings import CHANNELS, RETURNED
 from tillhouse.sources.schemas import CLEAN_LINES, ORDER_FIELDS
@@ -69,8 +69,13 @@ def with_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_traffic(lines: DataFrame) -> Traffic:
+    """The hot orders, customers and products of raw or clean lines."""
+    return Traffic(lines, ["order_id", "customer_id", "product_id"])
+
+
 def price_lines(
-    lines: DataFrame, products: DataFrame, traffic: DataFrame | None = None, spread_by: str = "feed_seq"
+    lines: DataFrame, products: DataFrame, traffic: Traffic | None = None, spread_by: str = "feed_seq"
 ) -> DataFrame:
     """Add catalog cost, revenue and margin. The line keeps its own price; an unknown product has no cost.
 

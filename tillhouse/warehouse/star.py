@@ -6,9 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
 from tillhouse.operators.frames import side_by_side
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.settings import CALENDAR, Period
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
@@ -29,8 +28,7 @@ TABLE_KEYS = {
 class Star:
     """The six tables, and the days that ``dim_date`` covers.
 
-    ``traffic`` holds the order, customer and product keys of all lines in a form that is cheap to scan.
-    Joins look there for hot keys.
+    ``traffic`` tells joins which order, customer and product keys are hot.
     """
 
     dim_customer: DataFrame
@@ -40,7 +38,7 @@ class Star:
     fact_orders: DataFrame
     fact_order_items: DataFrame
     calendar: Period
-    traffic: DataFrame
+    traffic: Traffic
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -82,7 +80,6 @@ def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = Fa
     items = loaded.withColumns({"item_key": F.col("feed_seq"), "order_key": F.col("order_id")})
     customers = clean.customers.withColumn("customer_key", F.col("customer_id"))
     products = clean.products.withColumn("product_key", F.col("product_id"))
-    traffic = clean.lines if clean.traffic is None else clean.traffic
     return Star(
         dim_customer=customers.select(*dimensions.CUSTOMER_COLUMNS),
         dim_product=products.select(*dimensions.PRODUCT_COLUMNS),
@@ -91,7 +88,7 @@ def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = Fa
         fact_orders=orders.select(*facts.ORDER_COLUMNS),
         fact_order_items=items.select(*facts.ITEM_COLUMNS),
         calendar=calendar,
-        traffic=traffic.select(*named(order_key="order_id", customer_key="customer_id", product_key="product_id")),
+        traffic=clean.traffic.known_as(order_key="order_id", customer_key="customer_id", product_key="product_id"),
     )
 
 
@@ -108,4 +105,10 @@ def build_star(clean: CleanTables, calendar: Period = CALENDAR) -> tuple[Star, D
     orders = facts.fact_orders(facts.loadable(numbered))
     items = facts.fact_order_items(numbered, orders)
     channels, days = dimensions.dim_channel(spark), dimensions.dim_date(spark, calendar)
-    return Star(customers, products, channels, days, orders, items, calendar, traffic=items), facts.orphans(numbered)
+    star = Star(customers, products, channels, days, orders, items, calendar, item_traffic(items))
+    return star, facts.orphans(numbered)
+
+
+def item_traffic(items: DataFrame) -> Traffic:
+    """The hot orders, customers and products of a stored line fact."""
+    return Traffic(items, ["order_key", "customer_key", "product_key"])
