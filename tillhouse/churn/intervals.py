@@ -18,7 +18,7 @@ from tillhouse.churn.models import without_summary
 from tillhouse.functions.columns import is_completed, named
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import date_of_key
-from tillhouse.operators.partitioning import shuffle_partitions
+from tillhouse.operators.lookup import shuffle_partitions
 from tillhouse.settings import CHURN_HORIZON_DAYS
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
