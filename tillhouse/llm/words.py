@@ -70,8 +70,8 @@ class Words:
         return hashes
 
 
-def split_words(texts: Sequence[bytes], table: bytes = AT_WHITE_SPACE) -> Words:
-    """Translate UTF-8 texts by ``table`` and split them at spaces."""
+def split_words(texts: Sequence[bytes], table: bytes | None = AT_WHITE_SPACE) -> Words:
+    """Translate UTF-8 texts by ``table``, if any, and split them at spaces."""
     data = b" ".join([b"", *texts, b" " * 8]).translate(table)
     in_word = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
