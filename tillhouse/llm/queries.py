@@ -4,7 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.llm import chat, decontamination, exact_dedup, language, mixing, near_dedup, substring_dedup, url_filter
+from tillhouse.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    quality,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from tillhouse.llm.labelled import Sample, draw_sample
 from tillhouse.llm.minhash import Similarity
 from tillhouse.operators.frames import small_table
 from tillhouse.sources.tables import read_table
@@ -38,6 +50,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels that are not held out."""
+    model = toxicity.fit_toxicity(training_sample(spark, data_dir, "toxic"))
+    return _predictions(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document for a mix as large as the corpus, with no word used over three times."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).documents.drop("draw")
@@ -50,6 +68,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text, learned from the labels that are not held out."""
+    model = quality.fit_quality(training_sample(spark, data_dir, "quality"))
+    return _predictions(quality.score_quality(read_table(spark, data_dir, "documents"), model))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 200-byte strings that occur again, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -87,5 +111,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def training_sample(spark: SparkSession, data_dir: str, label: str) -> Sample:
+    """A bounded sample of the documents that have this label and are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return draw_sample(read_table(spark, data_dir, "documents"), labels, label)
+
+
+def _predictions(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _covered(first: str, end: str) -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[end] - span[first])
