@@ -50,9 +50,15 @@ def _is_stars(forest: DataFrame) -> bool:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Contract before the shuffle, which leaves a hub one link from each task, and again with each node's links met."""
-    dealt = links.mapInArrow(_contract, "node long, root long").repartition("node").sortWithinPartitions("node")
-    return materialize(dealt.mapInArrow(_contract, "node long, root long"))
+    """Contract before the shuffle, which leaves a hub one link from each task, and again with each node's links met.
+
+    Sorting first makes a retried task give out the very links that it gave out before.
+    """
+
+    def within_tasks(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("node", "root").mapInArrow(_contract, "node long, root long")
+
+    return materialize(within_tasks(within_tasks(links).repartition("node")))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
