@@ -10,16 +10,17 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` to store the resu
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, exact_dedup, mixing, near_dedup, quality
 from tillhouse.llm.queries import SOURCE_WEIGHTS, training_sample
 from tillhouse.session import build_session
-from tillhouse.sources.scratch import materialize, release
+from tillhouse.sources.scratch import new_scratch, temporary_copies
 from tillhouse.sources.tables import read_table, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects. It learns from the folder's labels, and judges a null text as empty."""
+    """Drop the rows that the classifier rejects. It learns from the folder's labels, and takes null as empty."""
     return quality.drop_low_quality(docs, quality.fit_quality(training_sample(spark, sf_dir, "quality")))
 
 
@@ -39,8 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes words from, with the pieces taken. Texts without words are never taken."""
-    return mixing.mix_documents(docs, SOURCE_WEIGHTS)
+    """The mix itself: each piece of text that fills a block of a shard. Texts without words are never taken."""
+    return mixing.mix_documents(docs, SOURCE_WEIGHTS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
@@ -54,10 +55,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, before = materialize(stage(spark, docs, sf_dir)), docs
-        release(before)
+    docs, stored = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        outdated, stored = stored, new_scratch(spark)
+        with temporary_copies():
+            docs = write_table(stage(spark, docs, sf_dir), stored.path, name)
+        if outdated is not None:
+            outdated.remove()
     return docs
 
 

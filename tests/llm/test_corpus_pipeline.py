@@ -1,5 +1,7 @@
 """Every stage removes what it should, keeps the rest with all its columns, and copes with odd rows."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -51,11 +53,17 @@ def test_a_filter_drops_exactly_its_cases(spark, larger_sample_dir, rows, stage,
     assert [row[:6] for row in tuples(kept)] == in_order((*rows[name], "mine") for name in rows.keys() - dropped)
 
 
-def test_the_mix_has_each_document_with_words_once(spark, larger_sample_dir, rows):
+def test_the_mix_holds_the_words_of_each_source_by_its_weight(spark, larger_sample_dir, rows):
     docs = with_clashing_columns(small_table(spark, list(rows.values()), COLUMNS))
-    mixed = STAGES["mixing"](spark, docs, larger_sample_dir).collect()
-    assert in_order(row[:5] for row in mixed) == in_order(rows[n] for n in rows.keys() - {"repeated row", "null", "empty"})
-    assert all(0 < row.taken <= 3 * row.size and row.score == "mine" for row in mixed)
+    words, mixed = {doc_id: brute_force.words_of(text) for doc_id, text, *_ in rows.values()}, Counter()
+    for piece in STAGES["mixing"](spark, docs, larger_sample_dir).collect():
+        assert brute_force.words_of(piece.text) == words[piece.doc_id][piece.first_word :][: piece.n_words]
+        assert (piece.n_chars, piece.size) == (len(piece.text), "mine")
+        mixed[piece.source] += piece.n_words
+    sources = ("a", "b", "c", None)
+    sizes = [sum(len(words[row[0]]) for row in set(rows.values()) if row[3] == source) for source in sources]
+    targets = brute_force.capped_targets(sizes, [1, 2, 3, 1], sum(sizes), 3)
+    assert [mixed[source] for source in sources] == pytest.approx(targets, rel=0.01)
 
 
 def test_an_empty_table_passes_through_all_stages(spark, sample_dir):
@@ -65,7 +73,8 @@ def test_an_empty_table_passes_through_all_stages(spark, sample_dir):
 
 
 def test_the_whole_run_leaves_no_copies_and_no_leaks(spark, sample_dir):
-    mixed = {row.doc_id: row.text for row in corpus_pipeline.run(spark, sample_dir).collect()}
+    texts = texts_in(sample_dir)
+    mixed = {row.doc_id: texts[row.doc_id] for row in corpus_pipeline.run(spark, sample_dir).collect()}
     leaks = {row.doc_id for row in queries.benchmark_contamination(spark, sample_dir).where("contaminated").collect()}
-    assert len(mixed) > 80 and mixed.items() <= texts_in(sample_dir).items() and not leaks & mixed.keys()
+    assert len(mixed) > 80 and not leaks & mixed.keys()
     assert all(kept for *_, kept in brute_force.near_duplicate_groups(mixed, 5, 0.8))

@@ -13,7 +13,7 @@ a huge source nor a huge number of sources ends up in one task.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
@@ -25,6 +25,9 @@ from tillhouse.sources.scratch import materialize
 
 MAX_BLOCK_WORDS = 2_048
 
+# Where a piece goes in the mix, which use of its source it belongs to, and which words of its document it holds.
+PIECE = ("shard", "slot", "epoch", "first_word", "n_words")
+
 _BLOCKS_PER_SOURCE = 1_024
 _NUMBERS_PER_TASK = 65_536
 
@@ -54,8 +57,7 @@ class Mix:
 
     Attributes:
         documents: ``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken`` with repeats,
-            ``source``, and the ``pieces`` taken: ``shard``, ``slot``, ``epoch``, ``first_word`` and ``n_words``.
-            ``draw`` is the document's lot in the order of its source.
+            ``source``, the ``pieces`` taken, and ``draw``, the document's lot in the order of its source.
         quotas: The number of ``blocks`` that each ``source`` has in each ``shard``.
     """
 
@@ -122,23 +124,27 @@ def plan_mix(
 def mix_documents(
     documents: DataFrame, weight_of: Callable[[Column, Column], Column], settings: MixSettings = MixSettings()
 ) -> DataFrame:
-    """The documents that ``plan_mix`` takes words from, once each, with their ``size``, ``taken`` and ``pieces``.
+    """Carry out ``plan_mix``: one row for each piece of a document in each block, so repeats are rows of their own.
 
-    Columns of these three names are replaced; all others pass through.
+    ``text`` is cut down to the piece's words with the white space after them; a document that is taken whole keeps
+    its text as it is. The columns of ``PIECE`` are added or replaced, and all others pass through.
     """
-    added = ("size", "taken", "pieces")
     planned = plan_mix(documents, weight_of, settings).documents.where(F.col("taken") > 0)
-    rows = documents.select("doc_id", *named(draw=_draw(settings.seed), row=F.struct("*")))
-    mixed = (
-        rows.select(_document(), "row")
-        .join(planned.select(_document(), *added), "document")
-        .groupBy("document")
-        .agg(F.min_by("row", F.col("row").cast("string")).alias("row"), *(F.first(name).alias(name) for name in added))
+    rows = documents.select("doc_id", *named(draw=_draw(settings.seed), row=F.struct("*"))).select(_document(), "row")
+    among_repeats = F.row_number().over(Window.partitionBy("document").orderBy(F.col("row").cast("string")))
+    is_cut = F.array_min("pieces.n_words") < F.col("size")
+    pieces = (
+        rows.join(planned.select(_document(), "size", "pieces"), "document")
+        .withColumn("repeat", among_repeats)
+        .where(F.col("repeat") == 1)
+        .withColumn("words", F.when(is_cut, F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0)))
+        .select("row", "size", "words", F.inline("pieces"))
     )
-    row = F.col("row")
-    for name in added:
+    excerpt = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), "")
+    row = F.col("row").withField("text", F.when(F.col("n_words") < F.col("size"), excerpt).otherwise(F.col("row.text")))
+    for name in PIECE:
         row = row.withField(name, F.col(name))
-    return mixed.select(row.alias("row")).select("row.*")
+    return pieces.select(row.alias("row")).select("row.*")
 
 
 def _draw(seed: int) -> Column:
@@ -218,11 +224,10 @@ def _taken(placed: DataFrame, chosen: DataFrame, block_words: int, max_epochs: i
     first, last = F.greatest(start, F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
     words = named(first_word=first - start, n_words=last - first)
     pieces = overlaps.select(_document(), "source_no", "block", "epoch", *words)
-    piece = F.struct("shard", "slot", "epoch", "first_word", "n_words")
     return (
         pieces.join(chosen, ["source_no", "block"])
         .groupBy("document")
-        .agg(*named(taken=F.sum("n_words"), pieces=F.sort_array(F.collect_list(piece))))
+        .agg(*named(taken=F.sum("n_words"), pieces=F.sort_array(F.collect_list(F.struct(*PIECE)))))
     )
 
 
