@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -141,3 +142,15 @@ def test_snapshots_bound_the_folders_that_readers_merge(spark, tmp_path, monkeyp
         expected |= changes
         assert pairs(store.read(COUNTS), "id", "n") == expected
     assert {Path(file).parent.name for file in store.read(COUNTS).inputFiles()} == {"batch=13", "batch=14"}
+
+
+def test_after_a_hundred_batches_a_reader_opens_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 7)
+    monkeypatch.setattr(batches, "_MARKERS_PER_FOLDER", 11)
+    store, table = BatchStore(spark, str(tmp_path)), BatchTable("log", {"n": "int", "odd": "int"}, partition_by=["odd"])
+    for number in [*range(100), 3]:
+        rows = spark.sql(f"SELECT {number} AS n, {number % 2} AS odd")
+        store.apply_once(f"{number:03d}", partial(store.write, table, f"{number:03d}", rows))
+    assert sorted(map(tuple, store.history(table).collect())) == [(n, n % 2, f"{n:03d}") for n in range(100)]
+    opened = {Path(file).parents[1].name for file in store.read(table).inputFiles()}
+    assert opened == {"span=0to49", "span=49to98", "batch=098", "batch=099"}

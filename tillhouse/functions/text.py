@@ -20,6 +20,12 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_title_case(text: ColumnOrName) -> Column:
+    """Whether there is a cased letter, and each run of such letters is one capital followed by small ones."""
+    capital, cased = r"[\p{Lu}\p{Lt}]", r"[\p{Lu}\p{Lt}\p{Ll}]"
+    return as_column(text).rlike(cased) & ~as_column(text).rlike(rf"(?<!{cased})\p{{Ll}}|{cased}{capital}")
+
+
 def recode(text: ColumnOrName, spellings: Mapping[str, Sequence[str]]) -> Column:
     """Replace each listed spelling by its key, matching exactly. Other values pass."""
     text = as_column(text)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -40,11 +41,11 @@ def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions concurrently and return their results in order.
 
-    The cluster stays busy while one action is in a narrow stage. Steps inherit the caller's job group
-    and scheduler pool. After a failure, the steps that have not begun are cancelled.
+    The cluster stays busy while one action is in a narrow stage. Steps inherit the caller's job group,
+    scheduler pool and context. After a failure, the steps that have not begun are cancelled.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         try:
             return [future.result() for future in futures]
         finally:

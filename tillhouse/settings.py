@@ -1,7 +1,7 @@
 """Business vocabulary, and the defaults of the parameters that reports and jobs take."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -12,6 +12,10 @@ class Period(NamedTuple):
     first: date
     last: date
 
+    def days(self) -> list[date]:
+        """Every day of the span."""
+        return [self.first + timedelta(days) for days in range((self.last - self.first).days + 1)]
+
 
 class Channel(NamedTuple):
     """A sales channel and the other ways in which the order feed spells it."""
@@ -48,6 +52,8 @@ COMPLETED = "Completed"
 RETURNED = "Returned"
 CANCELLED = "Cancelled"
 
+LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
+
 # Labels for a missing attribute, and for one that a total does not split by.
 UNKNOWN = "Unknown"
 ALL = "All"
@@ -57,3 +63,6 @@ CALENDAR = Period(date(2024, 1, 1), date(2025, 12, 31))
 FEATURE_CUTOFF = date(2025, 10, 1)
 CHURN_HORIZON_DAYS = 90
 CAMPAIGN = CampaignEconomics()
+
+# A customer is due for a win-back offer after so many quiet days.
+QUIET_DAYS = 45

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources import files
 
 _copies: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+_temporary: ContextVar[list[files.OwnFolder] | None] = ContextVar("temporary copies", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +48,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_scratch(spark)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
     path = f"{folder.path}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
@@ -59,3 +64,16 @@ def release(*copies: DataFrame) -> None:
         folder = _copies.pop(copy, None)
         if folder is not None:
             folder.remove()
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Delete all that ``materialize`` stores within the block, or the decorated function, when that ends."""
+    made = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | Non
         raise FileNotFoundError(f"Table '{name}' is missing: nothing is stored at {path}")
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    return spark.read.schema(ddl(schema)).parquet(path).select(*(f"`{column}`" for column in schema))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
