@@ -83,18 +83,18 @@ def test_tiers_and_actions_at_their_edges(spark):
 
 
 def test_the_tier_follows_the_rounded_probability(features):
-    just_under = Scorecard(float(np.log(0.79996 / 0.20004)), {}, {})
+    just_under = Scorecard(float(np.log(0.79996 / 0.20004)), {})
     row = scoring.score_customers(features, just_under).first()
     assert (row.churn_probability, row.risk_tier) == (0.8, scoring.CRITICAL)
 
 
 def test_a_missing_input_is_named(features):
     with pytest.raises(ValueError, match="age, region"):
-        scoring.score_customers(features.drop("age", "region"), Scorecard(0.0, {}, {}))
+        scoring.score_customers(features.drop("age", "region"), Scorecard(0.0, {}))
 
 
 def test_one_work_list_can_be_asked_for(features):
-    everyone = scoring.score_customers(features, Scorecard(0.0, {}, {}))
+    everyone = scoring.score_customers(features, Scorecard(0.0, {}))
     listed = retention.retention_worklist(everyone, scoring.HIGH, length=3)
     first_ids = sorted(row.customer_id for row in features.collect())[:3]
     assert pairs(listed, "list_position", "customer_id") == dict(enumerate(first_ids, 1))
@@ -102,7 +102,7 @@ def test_one_work_list_can_be_asked_for(features):
 
 def test_permutation_importance_is_close_to_its_expectation(features):
     weights = {"recency_days": 0.008, "orders_last_90d": -0.3, "age": 0.02}
-    predict = partial(scoring.with_probability, model=Scorecard(-1.0, weights, {}))
+    predict = partial(scoring.with_probability, model=Scorecard(-1.0, weights))
     found = by_key(permutation_importance(features, predict), "feature_name")
 
     table = features.select(LABEL, *weights).toPandas().fillna(0)

@@ -1,9 +1,11 @@
 """Fitted models, by held-out accuracy, by their objective, and by what must not influence them."""
 
 from datetime import date, timedelta
+from math import exp
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from tillhouse.churn import intervals, models, selection
 from tillhouse.churn.boosting import Boosting
 from tillhouse.churn.evaluation import ranking_metrics
 from tillhouse.churn.features import LABEL
+from tillhouse.churn.inputs import VECTOR, fit_inputs
 from tillhouse.churn.models import PROBABILITY, Forest, Logistic
-from tillhouse.churn.scoring import load_model
+from tillhouse.churn.scorecard import Scorecard
+from tillhouse.churn.scoring import CRITICAL, load_model, score_customers
 from tillhouse.churn.splits import stratified_split
 from tillhouse.queries import inputs
 from tillhouse.queries import models as queries
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +30,15 @@ def split(features):
     return stratified_split(features)
 
 
+@pytest.fixture(scope="module")
+def many_levels(features):
+    """Some 1,500 payment methods. The very last by name, and no other input, tells who churns."""
+    rare = F.concat(F.lit("note "), F.pmod(F.xxhash64("customer_id"), F.lit(10**6)).cast("string"))
+    is_rare = F.pmod(F.xxhash64(F.lit("rare"), "customer_id"), F.lit(100)) < 48
+    changed = {"primary_payment": F.when(is_rare, rare).otherwise("voucher"), LABEL: (~is_rare).cast("int")}
+    return materialize(features.withColumns(changed))
+
+
 def kind(learner):
     return type(learner).__name__
 
@@ -45,6 +59,57 @@ def test_a_model_rivals_recency_and_survives_saving(spark, split, tmp_path, lear
     assert all(0 <= row[PROBABILITY] <= 1 for row in reloaded.collect())
 
 
+def test_every_level_has_a_slot_and_a_coefficient(many_levels):
+    statistics = fit_inputs(many_levels)
+    matrix = {(row.customer_id, row.input_name): row.input_value for row in statistics.matrix(many_levels).collect()}
+    encoder, slots = statistics.encoder(many_levels)
+    names = pairs(slots, "slot", "input_name")
+    assert len(names) > 1_500
+    encoded = {
+        (row.customer_id, names[slot]): value
+        for row in encoder.transform(many_levels).select("customer_id", VECTOR).collect()
+        for slot, value in zip(row[VECTOR].indices, row[VECTOR].values)
+    }
+    assert encoded == {cell: value for cell, value in matrix.items() if value}
+    fitted = models.logistic_coefficients(many_levels, Logistic(max_iterations=5))
+    assert set(pairs(fitted, "input_name", "coefficient")) == {"intercept", *names.values()}
+
+
+def test_all_learners_fit_beyond_a_thousand_levels(many_levels):
+    with models.training_sets([many_levels], exact_medians=False) as (training,):
+        for learner in (Logistic(max_iterations=5), Forest(trees=80, max_depth=3), Boosting(rounds=2, max_depth=1)):
+            assert roc_auc(training.fit(learner).predict(many_levels)) > 0.99
+
+
+def test_a_scorecard_of_twenty_thousand_terms(spark, features):
+    terms = spark.range(20_000).selectExpr(
+        "string(id) AS term_name",
+        "if(id < 1000, 'frequency', 'primary_payment') AS feature_name",
+        "concat('note ', id % 15000) AS match_value",
+        "if(id < 1000, 0.0001D, id / 20000) AS weight",
+    )
+    customer = features.limit(1).withColumns({"frequency": F.lit(3), "primary_payment": F.lit("note 4000")})
+    scored = Scorecard.from_terms(terms).predict(customer).first()
+    assert scored[PROBABILITY] == pytest.approx(1 / (1 + exp(-(3 * 0.1 + 0.2 + 0.95))))
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(features, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1_000)
+    predictions = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(models.fit_model(features, Forest(trees=5)).predict(features))
+    assert_same_rows(*predictions)
+
+
+def test_a_valuable_customer_who_has_long_been_silent_gets_the_concierge(features):
+    profile = {"recency_days": 400.0, "orders_last_30d": 0, "orders_last_90d": 0, "order_velocity_ratio": 0.0}
+    profile |= {"frequency": 3, "total_net_spend": 950.0, "loyalty_tier": "Gold"}
+    customer = features.orderBy(F.desc("customer_id")).limit(1).withColumns({k: F.lit(v) for k, v in profile.items()})
+    scored = score_customers(customer, models.fit_model(features, Logistic(max_iterations=20))).first()
+    assert scored.risk_tier == CRITICAL and scored.prescribed_action.startswith("VIP Concierge")
+
+
 @pytest.mark.parametrize("data", ["larger_sample_dir", "odd_dir"])
 def test_coefficients_reach_the_minimum_found_by_newtons_method(spark, request, data):
     data_dir = request.getfixturevalue(data)

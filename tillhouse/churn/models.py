@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.churn.boosting import BoostedTreesModel, Boosting, boost
 from tillhouse.churn.features import LABEL, require_inputs
-from tillhouse.churn.inputs import MAX_INDICATORS, VECTOR, fit_inputs
+from tillhouse.churn.inputs import VECTOR, fit_inputs
 from tillhouse.churn.splits import ClassBalance, class_balance
-from tillhouse.operators.frames import side_by_side, small_table
+from tillhouse.operators.frames import empty_table, side_by_side, small_table
 from tillhouse.settings import SEED
 from tillhouse.sources.scratch import shared_folder
 
@@ -27,12 +27,9 @@ PROBABILITY = "churn_probability"
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": "class_weight"}
 
-# Fitting makes many short passes. Smaller tasks than these cost more to launch than to run, and larger
-# ones make cached blocks unwieldy.
-_ROWS_PER_TASK = (25_000, 1_000_000)
-
-# Sparse vectors let a linear model be far wider than a tree model.
-_MAX_COEFFICIENTS = 1_000_000
+# The forest draws its samples partition by partition, so the layout follows from the rows alone, never from the
+# cluster. Fitting makes many short passes, for which much smaller tasks would cost more to launch than to run.
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +95,7 @@ class TrainingSet:
     """Encoded and weighted rows, on which any number of learners can be fitted."""
 
     encoder: PipelineModel
-    slots: list[str]
+    slots: DataFrame
     vectors: DataFrame
     balance: ClassBalance
 
@@ -122,13 +119,11 @@ class TrainingSet:
 
 
 @contextmanager
-def training_sets(
-    parts: Sequence[DataFrame], exact_medians: bool = True, max_indicators: int = MAX_INDICATORS
-) -> Iterator[list[TrainingSet]]:
+def training_sets(parts: Sequence[DataFrame], exact_medians: bool = True) -> Iterator[list[TrainingSet]]:
     """Fit preparation and class weights on each part alone, and cache its vectors while the block runs."""
     spark = parts[0].sparkSession
     shared_folder(spark)
-    prepared = side_by_side(spark, [partial(_prepare, rows, exact_medians, max_indicators) for rows in parts])
+    prepared = side_by_side(spark, [partial(_prepare, rows, exact_medians) for rows in parts])
     try:
         for training in prepared:
             training.vectors.persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,12 +141,14 @@ def fit_model(rows: DataFrame, learner: Learner) -> TrainedModel:
 
 def logistic_coefficients(rows: DataFrame, learner: Logistic = Logistic(tolerance=1e-7)) -> DataFrame:
     """The log-odds of churn per standard deviation or indicator of each input; no rows without both classes."""
-    effects = []
-    if 0 < class_balance(rows).churn_rate < 1:
-        with training_sets([rows], max_indicators=_MAX_COEFFICIENTS) as (training,):
-            fitted = training.classifier(learner)
-            effects = [("intercept", fitted.intercept), *zip(training.slots, fitted.coefficients.toArray().tolist())]
-    return small_table(rows.sparkSession, effects, "input_name string, coefficient double")
+    spark = rows.sparkSession
+    if not 0 < class_balance(rows).churn_rate < 1:
+        return empty_table(spark, {"input_name": "string", "coefficient": "double"})
+    with training_sets([rows]) as (training,):
+        fitted = training.classifier(learner)
+    by_slot = small_table(spark, list(enumerate(fitted.coefficients.toArray())), "slot int, coefficient double")
+    intercept = small_table(spark, [("intercept", fitted.intercept)], "input_name string, coefficient double")
+    return intercept.unionByName(training.slots.join(by_slot, "slot").drop("slot"))
 
 
 def without_summary(model: JavaModel) -> JavaModel:
@@ -170,17 +167,14 @@ def _constant_classifier(probability: float) -> Transformer:
     return PipelineModel([SQLTransformer(statement=statement), as_vector])
 
 
-def _prepare(rows: DataFrame, exact_medians: bool, max_indicators: int) -> TrainingSet:
+def _prepare(rows: DataFrame, exact_medians: bool) -> TrainingSet:
     balance = class_balance(rows)
     if balance.rows == 0:
         raise ValueError("There are no rows to train on")
-    encoder, slots = fit_inputs(rows, exact_medians).repeatable().encoder(rows, max_indicators)
+    encoder, slots = fit_inputs(rows, exact_medians).repeatable().encoder(rows)
 
-    fewest, most = _ROWS_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(balance.rows / most), min(ceil(balance.rows / fewest), cores))
-    # A fixed layout makes seeded fits repeatable, also when a lost partition is computed again.
-    laid_out = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    vectors = encoder.transform(laid_out).select(VECTOR, label, balance.weight().alias("class_weight"))
-    return TrainingSet(encoder, slots, vectors, balance)
+    vectors = encoder.transform(rows).select("customer_id", VECTOR, label, balance.weight().alias("class_weight"))
+    # A fixed layout makes seeded fits repeatable, also when a lost partition is computed again.
+    laid_out = vectors.repartition(ceil(balance.rows / ROWS_PER_TASK), "customer_id")
+    return TrainingSet(encoder, slots, laid_out.sortWithinPartitions("customer_id").drop("customer_id"), balance)

@@ -1,52 +1,50 @@
 """A linear churn model stored as a table of weighted terms."""
 
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.churn.features import NUMERIC_INPUTS, TEXT_INPUTS, require_inputs
+from tillhouse.churn.levels import level_name, with_level_values
 from tillhouse.churn.models import PROBABILITY
-from tillhouse.functions.columns import first_match
-from tillhouse.functions.text import or_unknown
-
-MAX_TERMS = 10_000
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds of churn: a constant, a weight per unit of each numeric input, and one per text level."""
+    """Log-odds of churn: a constant, a weight per unit of each numeric input, and one per level of the text inputs.
+
+    ``per_level`` is a table of ``input_name`` and ``weight``, of any size, for the inputs in ``text_inputs``.
+    """
 
     intercept: float
     per_unit: dict[str, float]
-    per_level: dict[str, dict[str, float]]
+    text_inputs: Sequence[str] = ()
+    per_level: DataFrame | None = None
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> "Scorecard":
         """Add up the terms by input and level. A term that names no model input has no effect."""
-        rows = terms.orderBy("term_name").limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"A scorecard can have at most {MAX_TERMS} terms")
-        intercept, per_unit, per_level = 0.0, defaultdict(float), defaultdict(lambda: defaultdict(float))
-        for term in rows:
-            if term.feature_name == "intercept":
-                intercept += term.weight
-            elif term.feature_name in NUMERIC_INPUTS:
-                per_unit[term.feature_name] += term.weight
-            elif term.feature_name in TEXT_INPUTS and term.match_value is not None:
-                per_level[term.feature_name][term.match_value] += term.weight
-        return cls(intercept, dict(per_unit), {name: dict(levels) for name, levels in per_level.items()})
+        feature = F.col("feature_name")
+        named_inputs = terms.where(feature.isin("intercept", *NUMERIC_INPUTS, *TEXT_INPUTS))
+        sums = dict(named_inputs.groupBy(feature).sum("weight").collect())
+        per_level = (
+            terms.where(feature.isin(*TEXT_INPUTS))
+            .groupBy(level_name(feature, F.col("match_value")).alias("input_name"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+        per_unit = {name: sums[name] for name in NUMERIC_INPUTS if name in sums}
+        return cls(sums.get("intercept", 0.0), per_unit, [name for name in TEXT_INPUTS if name in sums], per_level)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the unrounded ``churn_probability``. The weights become one expression, so nothing is joined."""
+        """Add the unrounded ``churn_probability``."""
         require_inputs(rows)
-        return rows.withColumn(PROBABILITY, 1 / (1 + F.exp(-self._log_odds())))
-
-    def _log_odds(self) -> Column:
         numbers = (F.coalesce(name, F.lit(0.0)) * weight for name, weight in self.per_unit.items())
-        matches = (
-            first_match(((or_unknown(name) == level, weight) for level, weight in levels.items()), 0.0)
-            for name, levels in self.per_level.items()
+        matches = (F.coalesce(f"_{name}_weight", F.lit(0.0)) for name in self.text_inputs)
+        log_odds = sum((*numbers, *matches), F.lit(self.intercept))
+        return (
+            with_level_values(rows, self.per_level, self.text_inputs, "weight")
+            .withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
+            .drop(*(f"_{name}_weight" for name in self.text_inputs))
         )
-        return sum((*numbers, *matches), F.lit(self.intercept))

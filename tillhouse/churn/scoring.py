@@ -58,7 +58,7 @@ def with_action(tiered: DataFrame) -> DataFrame:
 
 
 def score_customers(features: DataFrame, model: ChurnModel) -> DataFrame:
-    """The features with probability, risk tier and action. This is a projection: nothing is shuffled."""
+    """The features with probability, risk tier and action."""
     return with_action(with_risk_tier(with_probability(features, model)))
 
 
