@@ -7,7 +7,7 @@ WITH first_rows AS (
     SELECT
         product_id, feed_seq, unit_price, unit_cost,
         regexp_replace(COLUMNS('^(product_name|category|subcategory)$'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),
-        if(isnan(supplier_lead_time_days), NULL, supplier_lead_time_days) AS lead_time
+        if(try_cast(trunc(supplier_lead_time_days) AS INT) IS NULL, NULL, supplier_lead_time_days) AS lead_time
     FROM first_rows
 )
 SELECT

@@ -26,7 +26,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def customer_records(raw: DataFrame) -> DataFrame:
-    """Each customer's first row, with an age in whole years. A missing age takes the median.
+    """Each customer's first row, as delivered, and ``whole_age`` in years. A missing age takes the median.
 
     The text is judged before the shuffle. A query that only asks who is valid then moves a few flags per
     customer instead of their names and addresses.
@@ -41,13 +41,14 @@ def customer_records(raw: DataFrame) -> DataFrame:
     records = first_per_key(judged, "customer_id")
     age = F.col("age")
     usual_age = whole_median(records, "age").scalar()
-    return records.withColumn("age", F.when(age.isNull() | F.isnan(age), usual_age).otherwise(age.try_cast("int")))
+    whole_age = F.when(age.isNull() | F.isnan(age), usual_age).otherwise(age.try_cast("int"))
+    return records.withColumn("whole_age", whole_age)
 
 
 def customer_rules() -> Rules:
     """What a row of ``customer_records`` must satisfy."""
     return {
-        "age_range": F.col("age").between(*AGE_RANGE),
+        "age_range": F.col("whole_age").between(*AGE_RANGE),
         "email_has_at": F.col("has_at_sign"),
         "date_valid": F.col("acquired_on").isNotNull(),
         "text_present": F.col("has_text"),
@@ -56,11 +57,13 @@ def customer_rules() -> Rules:
 
 def valid_customers(records: DataFrame) -> DataFrame:
     """The records that keep the rules, with tidy text, a typed date and the age group."""
+    age = F.col("whole_age")
     tidy = {
+        "age": age,
         **{name: strip(name) for name in _REQUIRED_TEXT},
         "email": F.lower(strip("email")),
         "income_bracket": or_unknown("income_bracket"),
         "acquisition_date": F.col("acquired_on"),
-        "age_group": first_match(((F.col("age") <= oldest, label) for oldest, label in AGE_GROUPS), OLDEST_GROUP),
+        "age_group": first_match(((age <= oldest, label) for oldest, label in AGE_GROUPS), OLDEST_GROUP),
     }
     return accepted(records, customer_rules()).withColumns(tidy).select(*CLEAN_CUSTOMERS)

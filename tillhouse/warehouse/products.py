@@ -44,8 +44,10 @@ def valid_products(records: DataFrame, default_lead_time: int = DEFAULT_LEAD_TIM
     """The records that keep the rules, with tidy text, a lead time in whole days and the margin at list price.
 
     A missing lead time takes the median of all records in the subcategory, valid or not, or else the default.
+    One that is not a number, or too large for an integer, counts as missing.
     """
-    records = records.withColumn("subcategory", strip("subcategory"))
+    known = F.when(F.col(_LEAD_TIME).try_cast("int").isNotNull(), F.col(_LEAD_TIME))
+    records = records.withColumns({"subcategory": strip("subcategory"), _LEAD_TIME: known})
     usual = (
         whole_median(records, _LEAD_TIME, by=["subcategory"])
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SUBCATEGORY_SALTS - 1))))
