@@ -54,6 +54,14 @@ def test_lines_after_the_cutoff_change_only_the_label(spark):
     assert_same_rows(after, before.withColumn(LABEL, 1 - F.col(LABEL)))
 
 
+def test_a_hot_order_of_a_hot_customer_still_counts_once(strained_spark):
+    bulk = [line("bulk", f"2025-09-{1 + units % 20:02d} 10:00:00", quantity=units) for units in range(1, 41)]
+    singles = [line(f"O{number}", channel="APP", payment_method=f"note {number % 7}") for number in range(50)]
+    (row,) = churn_features(clean_of(strained_spark, bulk + singles)).collect()
+    assert (row.frequency, row.orders_last_30d, row.total_items) == (51, 1, 870)
+    assert (row.primary_channel, row.primary_payment) == ("Mobile App", "Gift Card")
+
+
 def test_cutoff_and_horizon_are_parameters(spark):
     lines = clean_of(spark, [line("1", "2025-01-01 00:00:00"), line("2", "2025-02-15 00:00:00")]).lines
     labels = churn_labels(lines, [date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1)], horizon_days=30)
@@ -67,6 +75,7 @@ def test_vectors_equal_the_matrix_on_rows_that_were_not_fitted(odd_features):
     assert {name for _, name in matrix if name.startswith("loyalty")} == {"loyalty_tier=Gold", "loyalty_tier=Silver"}
 
     encoder, slots = statistics.encoder(odd_features)
+    slots = [name for _, name in sorted(slots.collect())]
     for row in encoder.transform(odd_features).collect():
         assert list(row[VECTOR].toArray()) == [matrix.get((row.customer_id, slot), 0.0) for slot in slots]
 

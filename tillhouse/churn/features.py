@@ -3,15 +3,15 @@
 History is every clean line at or before a cutoff midnight. Later lines decide only the label. Results have
 one row per ``cutoff_date`` and customer with history, and any number of cutoffs share one pass.
 
-Lines are aggregated per order and then per customer. That counts distinct orders exactly, and no task ever
-holds more than partial totals of a large account.
+One shuffle brings each customer's lines together, a hot customer's in many parts. Everything is then tallied per
+customer, channel and payment method in a single aggregate, and all later steps see only those few rows.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, is_completed, named
@@ -20,6 +20,7 @@ from tillhouse.functions.times import SECONDS_PER_DAY, days, moment, seconds_bet
 from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.settings import CANCELLED, CHURN_HORIZON_DAYS, FEATURE_CUTOFF
 from tillhouse.warehouse.clean import CleanTables
+from tillhouse.warehouse.lines import line_traffic
 
 LABEL = "churn_90d"
 
@@ -54,13 +55,14 @@ DEFAULT_PAYMENT = "Credit Card"
 _KEYS = ["cutoff_date", "customer_id"]
 _DEMOGRAPHICS = ("age", "income_bracket", "region", "acquisition_channel", "acquisition_date", "loyalty_tier")
 
-Cutoffs = Sequence[date]
+# The same dates for everyone, or a table with each ``customer_id`` and a few values of ``cutoff_date``.
+Cutoffs = Sequence[date] | DataFrame
 
 
 class _FeatureGroup(NamedTuple):
-    """Aggregates of an order's lines, and the features that aggregate those over a customer's orders."""
+    """Tallies of some of a customer's lines, and the features that aggregate those over the customer."""
 
-    per_order: dict[str, Column]
+    tallies: dict[str, Column]
     per_customer: dict[str, Column]
 
 
@@ -69,9 +71,9 @@ def churn_features(
 ) -> DataFrame:
     """The 24 model inputs and the label. A buyer whom the customer table lacks has null demographics."""
     spend, friction = _spend(), _friction()
-    purchases = _aggregate(clean.lines, cutoffs, [_activity(), spend, friction, _label()], horizon_days)
-    habits = _habits(clean.lines, clean.products, cutoffs, clean.traffic)
-    return _with_tenure_and_recency(purchases.join(habits, _KEYS), clean.customers).select(
+    groups = [_activity(), spend, friction, _breadth(), _label()]
+    purchases = _with_habits(_by_customer(_with_category(clean), cutoffs, clean.traffic, horizon_days), cutoffs, groups)
+    return _with_tenure_and_recency(purchases, clean.customers).select(
         *_KEYS,
         *_DEMOGRAPHICS,
         "tenure_days",
@@ -89,12 +91,17 @@ def churn_features(
     )
 
 
+def model_inputs(clean: CleanTables, cutoffs: Cutoffs) -> DataFrame:
+    """``churn_features`` without the label, for which no line after a cutoff is looked at."""
+    return churn_features(clean, cutoffs, horizon_days=0).drop(LABEL)
+
+
 def churn_labels(
     lines: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), horizon_days: int = CHURN_HORIZON_DAYS
 ) -> DataFrame:
     """1 for a customer with history who completes no purchase within the horizon after the cutoff, else 0."""
     return (
-        _observe(lines, cutoffs, horizon_days)
+        _per_cutoff(_with_cutoffs(lines, cutoffs, horizon_days), cutoffs, horizon_days)
         .groupBy(*_KEYS)
         .agg(F.bool_or("in_history").alias("has_history"), (~F.bool_or(_buys_again())).cast("int").alias(LABEL))
         .where("has_history")
@@ -103,26 +110,27 @@ def churn_labels(
 
 
 def recency_velocity_features(
-    lines: DataFrame, customers: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)
+    lines: DataFrame, customers: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: Traffic | None = None
 ) -> DataFrame:
     """Tenure, days since the last purchase, and the pace of the last 30 days against that of the last 90."""
-    activity = _aggregate(lines, cutoffs, [_activity()])
+    activity = _aggregate(_by_customer(lines, cutoffs, traffic), cutoffs, _activity())
     return _with_tenure_and_recency(activity, customers).select(
         *_KEYS, "tenure_days", "recency_days", "orders_last_30d", "orders_last_90d", "order_velocity_ratio"
     )
 
 
-def spend_features(priced_lines: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,)) -> DataFrame:
+def spend_features(
+    priced_lines: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: Traffic | None = None
+) -> DataFrame:
     """Orders, spend, profit, units and discounts of completed history. Means and the maximum are per line."""
-    return _aggregate(priced_lines, cutoffs, [_spend()])
+    return _aggregate(_by_customer(priced_lines, cutoffs, traffic), cutoffs, _spend())
 
 
-def behaviour_features(
-    lines: DataFrame, products: DataFrame, cutoffs: Cutoffs = (FEATURE_CUTOFF,), traffic: Traffic | None = None
-) -> DataFrame:
+def behaviour_features(clean: CleanTables, cutoffs: Cutoffs = (FEATURE_CUTOFF,)) -> DataFrame:
     """Returned and cancelled lines per order, usual channel and payment, and the number of categories bought."""
-    friction = _aggregate(lines, cutoffs, [_friction()])
-    return friction.join(_habits(lines, products, cutoffs, traffic), _KEYS)
+    friction, breadth = _friction(), _breadth()
+    habits = _with_habits(_by_customer(_with_category(clean), cutoffs, clean.traffic), cutoffs, [friction, breadth])
+    return habits.select(*_KEYS, *friction.per_customer, "primary_channel", "primary_payment", *breadth.per_customer)
 
 
 def require_inputs(rows: DataFrame) -> None:
@@ -132,28 +140,112 @@ def require_inputs(rows: DataFrame) -> None:
         raise ValueError(f"The feature table lacks model inputs: {', '.join(missing)}")
 
 
-def _observe(lines: DataFrame, cutoffs: Cutoffs, horizon_days: int = 0) -> DataFrame:
+def _with_category(clean: CleanTables) -> DataFrame:
+    """The lines with their product's category, unless they took it along when they were priced."""
+    if "category" in clean.lines.columns:
+        return clean.lines
+    return lookup(clean.lines, clean.products.select("product_id", "category"), "product_id", traffic=clean.traffic)
+
+
+def _with_cutoffs(lines: DataFrame, cutoffs: Cutoffs, horizon_days: int, traffic: Traffic | None = None) -> DataFrame:
+    """The lines that any cutoff sees, each still once. Cutoffs that differ by customer come as ``own_cutoffs``."""
+    if not isinstance(cutoffs, DataFrame):
+        return lines.where(F.col("order_timestamp") <= moment(max(cutoffs)) + days(horizon_days))
+    own = cutoffs.groupBy("customer_id").agg(F.collect_set("cutoff_date").alias("own_cutoffs"))
+    return lookup(lines, own, "customer_id", "inner", traffic=traffic)
+
+
+def _per_cutoff(lines: DataFrame, cutoffs: Cutoffs, horizon_days: int) -> DataFrame:
     """Each line once per cutoff for which it is history or falls within the horizon."""
-    dates = [F.lit(cutoff) for cutoff in sorted(set(cutoffs))]
+    if isinstance(cutoffs, DataFrame):
+        cutoff = F.explode("own_cutoffs")
+    else:
+        cutoff = F.lit(cutoffs[0]) if len(cutoffs) == 1 else F.explode(F.lit(sorted(set(cutoffs))))
     return (
-        lines.withColumn("cutoff_date", dates[0] if len(dates) == 1 else F.explode(F.array(*dates)))
+        lines.withColumn("cutoff_date", cutoff)
         .where(F.col("order_timestamp") <= _cutoff() + days(horizon_days))
         .withColumn("in_history", F.col("order_timestamp") <= _cutoff())
     )
 
 
+def _by_customer(lines: DataFrame, cutoffs: Cutoffs, traffic: Traffic | None, horizon_days: int = 0) -> DataFrame:
+    """Observe the lines with each customer's together, and mark the one line that ``stands_for_order``.
+
+    That is the order's latest purchase in history, or else any line of its history, so counting marked lines counts
+    distinct orders. A hot customer is split between orders. A hot order is split too: an aggregate, which combines
+    before it shuffles, picks its line instead.
+    """
+    traffic = traffic or line_traffic(lines)
+    lines = _with_cutoffs(lines, cutoffs, horizon_days, traffic)
+    order, hot_orders = ("customer_id", "order_id", "cutoff_date"), list(traffic.hot_keys("order_id"))
+    merits = {"in_history": F.col("in_history"), "is_purchase": _is_purchase(), "time": F.col("order_timestamp")}
+    stands = F.row_number().over(Window.partitionBy(*order, "part").orderBy(*map(F.desc, merits.values()))) == 1
+    if hot_orders:
+        is_hot = F.col("order_id").isin(hot_orders)
+        best = F.max_by("feed_seq", F.struct(*named(**merits), "feed_seq")).alias("feed_seq")
+        picks = _per_cutoff(lines.where(is_hot), cutoffs, horizon_days).groupBy(*order).agg(best)
+        picks = picks.groupBy("feed_seq").agg(F.collect_set("cutoff_date").alias("picked_for"))
+        lines = lines.join(picks, "feed_seq", "left")
+        stands = F.when(is_hot, F.array_contains("picked_for", F.col("cutoff_date"))).otherwise(stands)
+
+    between_orders = F.pmod(F.xxhash64("order_id"), traffic.salts("customer_id"))
+    part = F.xxhash64(between_orders, F.pmod(F.xxhash64("feed_seq"), traffic.salts("order_id")))
+    together = lines.withColumn("part", part).repartition("customer_id", "part")
+    return _per_cutoff(together, cutoffs, horizon_days).withColumn("stands_for_order", stands)
+
+
 def _grouping(cutoffs: Cutoffs) -> list[ColumnOrName]:
     """``_KEYS`` for ``groupBy``. Under a constant cutoff, results stay partitioned by customer for the joins."""
-    return [F.lit(cutoffs[0]).alias("cutoff_date"), "customer_id"] if len(cutoffs) == 1 else _KEYS
+    is_constant = not isinstance(cutoffs, DataFrame) and len(cutoffs) == 1
+    return [F.lit(cutoffs[0]).alias("cutoff_date"), "customer_id"] if is_constant else _KEYS
 
 
-def _aggregate(lines: DataFrame, cutoffs: Cutoffs, groups: list[_FeatureGroup], horizon_days: int = 0) -> DataFrame:
-    per_order = [column for group in groups for column in named(**group.per_order)]
-    per_customer = [column for group in groups for column in named(**group.per_customer)]
-    in_history = F.bool_or("in_history").alias("in_history")
+def _aggregate(observed: DataFrame, cutoffs: Cutoffs, group: _FeatureGroup) -> DataFrame:
+    """One group's features, from lines that are all history."""
     keys = _grouping(cutoffs)
-    orders = _observe(lines, cutoffs, horizon_days).groupBy(*keys, "order_id").agg(in_history, *per_order)
-    return orders.groupBy(*keys).agg(in_history, *per_customer).where("in_history").drop("in_history")
+    return observed.groupBy(*keys).agg(*named(**group.tallies)).groupBy(*keys).agg(*named(**group.per_customer))
+
+
+def _with_habits(observed: DataFrame, cutoffs: Cutoffs, groups: list[_FeatureGroup]) -> DataFrame:
+    """The groups' features, and the channel and payment method of most history lines; on a tie, the lowest.
+
+    Each combination of the two counts once for its channel, which takes the tallies along, and once for its method.
+    """
+    keys, tallies = _grouping(cutoffs), {name: tally for group in groups for name, tally in group.tallies.items()}
+    combinations = observed.groupBy(*keys, "channel", "payment_method").agg(
+        *named(uses=F.count_if("in_history"), tallies=F.struct(*named(**tallies)))
+    )
+    is_channel = F.col("is_channel")
+    habit = F.when(is_channel, F.col("channel")).otherwise(F.col("payment_method"))
+    habits = combinations.withColumn("is_channel", F.explode(F.lit([True, False]))).select(
+        *_KEYS, "is_channel", "uses", habit.alias("habit"), F.when(is_channel, F.col("tallies")).alias("tallies")
+    )
+    merged = (_MERGES.get(name, F.sum)(f"tallies.{name}").alias(name) for name in tallies)
+    per_habit = habits.groupBy(*keys, "is_channel", "habit").agg(F.sum("uses").alias("uses"), *merged)
+
+    def most_used(is_kind: Column, default: str) -> Column:
+        is_used = is_kind & F.col("habit").isNotNull() & (F.col("uses") > 0)
+        return F.coalesce(F.min(F.when(is_used, F.struct(-F.col("uses"), "habit")))["habit"], F.lit(default))
+
+    features = named(
+        **{name: feature for group in groups for name, feature in group.per_customer.items()},
+        primary_channel=most_used(is_channel, DEFAULT_CHANNEL),
+        primary_payment=most_used(~is_channel, DEFAULT_PAYMENT),
+        has_history=F.max("uses") > 0,
+    )
+    return per_habit.groupBy(*keys).agg(*features).where("has_history").drop("has_history")
+
+
+def _united(sets: ColumnOrName) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(F.sort_array(sets))))
+
+
+# How the tallies combine that are not sums.
+_MERGES = {"buys_again": F.max, "bought_at": F.max, "largest": F.max, "categories": _united}
+
+
+def _orders(condition: Column) -> Column:
+    return F.count_if(F.col("stands_for_order") & condition)
 
 
 def _label() -> _FeatureGroup:
@@ -161,9 +253,16 @@ def _label() -> _FeatureGroup:
 
 
 def _activity() -> _FeatureGroup:
-    last_30, last_90 = (F.count_if(F.col("bought_at") >= _cutoff() - days(span)) for span in (30, 90))
+    def within(span: int) -> Column:
+        return _orders(_is_purchase() & (F.col("order_timestamp") >= _cutoff() - days(span)))
+
+    last_30, last_90 = F.sum("within_30"), F.sum("within_90")
     return _FeatureGroup(
-        {"bought_at": F.max(F.when(_is_purchase(), F.col("order_timestamp")))},
+        {
+            "bought_at": F.max(F.when(_is_purchase(), F.col("order_timestamp"))),
+            "within_30": within(30),
+            "within_90": within(90),
+        },
         {
             "last_bought_at": F.max("bought_at"),
             "orders_last_30d": last_30,
@@ -179,6 +278,7 @@ def _spend() -> _FeatureGroup:
     lines, spend, profit = F.sum("lines"), money_total("spend"), money_total("profit")
     return _FeatureGroup(
         {
+            "purchases": _orders(bought),
             "lines": F.count_if(bought),
             "units": total("quantity", bought),
             "spend": money_total("net_revenue", bought),
@@ -187,7 +287,7 @@ def _spend() -> _FeatureGroup:
             "discounts": total("discount_percent", bought),
         },
         {
-            "frequency": F.greatest(F.count_if(F.col("lines") > 0), F.lit(1)),
+            "frequency": F.greatest(F.sum("purchases"), F.lit(1)),
             "total_net_spend": spend,
             "avg_order_value": ratio_or_zero(spend, lines),
             "max_order_value": money(F.coalesce(F.max("largest"), F.lit(0))),
@@ -205,46 +305,22 @@ def _friction() -> _FeatureGroup:
     in_history = F.col("in_history")
     return _FeatureGroup(
         {
+            "orders": _orders(in_history),
             "returned_lines": F.count_if(in_history & F.col("is_return")),
             "cancelled_lines": F.count_if(in_history & (F.col("order_status") == CANCELLED)),
         },
         {
-            "return_rate": ratio(F.sum("returned_lines"), F.count_if(in_history)),
-            "cancellation_rate": ratio(F.sum("cancelled_lines"), F.count_if(in_history)),
+            "return_rate": ratio(F.sum("returned_lines"), F.sum("orders")),
+            "cancellation_rate": ratio(F.sum("cancelled_lines"), F.sum("orders")),
         },
     )
 
 
-def _habits(lines: DataFrame, products: DataFrame, cutoffs: Cutoffs, traffic: Traffic | None) -> DataFrame:
-    """Count history lines per channel, payment method and category in one aggregate, then read the counts."""
-    categorized = lookup(lines, products.select("product_id", "category"), "product_id", traffic=traffic)
-    attributes = ["channel", "payment_method", "category"]
-    as_of = (
-        F.struct(*named(cutoff_date=F.lit(cutoff), count=F.count_if(F.col("order_timestamp") <= moment(cutoff))))
-        for cutoff in sorted(set(cutoffs))
-    )
-    counts = (
-        categorized.where(F.col("order_timestamp") <= moment(max(cutoffs)))
-        .select("customer_id", "order_timestamp", F.posexplode(F.array(*attributes)).alias("attribute", "value"))
-        .groupBy("customer_id", "attribute", "value")
-        .agg(F.array(*as_of).alias("counts"))
-        .select("customer_id", "attribute", "value", F.inline("counts"))
-        .where(F.col("count") > 0)
-    )
-
-    def is_value_of(attribute: str) -> Column:
-        return (F.col("attribute") == attributes.index(attribute)) & F.col("value").isNotNull()
-
-    def most_frequent(attribute: str, default: str) -> Column:
-        ranking = F.when(is_value_of(attribute), F.struct(-F.col("count"), "value"))
-        return F.coalesce(F.min(ranking)["value"], F.lit(default))
-
-    return counts.groupBy(*_grouping(cutoffs)).agg(
-        *named(
-            primary_channel=most_frequent("channel", DEFAULT_CHANNEL),
-            primary_payment=most_frequent("payment_method", DEFAULT_PAYMENT),
-            distinct_categories=F.count_if(is_value_of("category")),
-        )
+def _breadth() -> _FeatureGroup:
+    """A customer's set holds at most the catalog's categories, however much they buy."""
+    return _FeatureGroup(
+        {"categories": F.collect_set(F.when(F.col("in_history"), F.col("category")))},
+        {"distinct_categories": F.size(_united("categories")).cast("bigint")},
     )
 
 

@@ -10,22 +10,20 @@ from tillhouse.churn.inputs import fit_inputs
 from tillhouse.plans.features import backfill_features, quarter_starts, write_features
 from tillhouse.queries import inputs
 from tillhouse.settings import FEATURE_CUTOFF
-from tillhouse.sources.feeds import read_feed
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.warehouse.lines import clean_lines, line_traffic
 
 FIRST_BACKFILL_CUTOFF = date(2024, 4, 1)
 
 
 def churn_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 24 model inputs and the churn label of every customer with history."""
-    return write_features(inputs.clean(spark, data_dir), scratch_folder(spark))
+    return write_features(inputs.history(spark, data_dir), scratch_folder(spark))
 
 
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table as it stood at the start of each past quarter."""
     cutoffs = quarter_starts(FIRST_BACKFILL_CUTOFF, FEATURE_CUTOFF)
-    return backfill_features(inputs.clean(spark, data_dir), scratch_folder(spark), cutoffs)
+    return backfill_features(inputs.history(spark, data_dir), scratch_folder(spark), cutoffs)
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +33,19 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure, recency and recent order pace at the cutoff."""
-    lines, customers = inputs.lines(spark, data_dir), inputs.customers(spark, data_dir)
-    return features.recency_velocity_features(lines, customers).drop("cutoff_date")
+    clean, lines = inputs.history(spark, data_dir), inputs.lines(spark, data_dir)
+    return features.recency_velocity_features(lines, clean.customers, traffic=clean.traffic).drop("cutoff_date")
 
 
 def spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spend, profit, units and discounts at the cutoff."""
-    return features.spend_features(inputs.priced_lines(spark, data_dir)).drop("cutoff_date")
+    clean = inputs.history(spark, data_dir)
+    return features.spend_features(clean.lines, traffic=clean.traffic).drop("cutoff_date")
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and cancellation rates, habits and category breadth at the cutoff."""
-    orders, products = read_feed(spark, data_dir, "orders"), inputs.products(spark, data_dir)
-    return features.behaviour_features(clean_lines(orders), products, traffic=line_traffic(orders)).drop("cutoff_date")
+    return features.behaviour_features(inputs.history(spark, data_dir)).drop("cutoff_date")
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The unstored views of a raw data folder from which the queries start."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.churn.features import churn_features
 from tillhouse.churn.scoring import ChurnModel, load_model, score_customers
+from tillhouse.settings import CHURN_HORIZON_DAYS, FEATURE_CUTOFF
 from tillhouse.sources.feeds import read_feed, read_feeds
 from tillhouse.sources.tables import table_path
 from tillhouse.warehouse.clean import CleanTables, clean_tables
@@ -34,19 +38,24 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_lines(clean_lines(orders), products(spark, data_dir), line_traffic(orders))
 
 
-def clean(spark: SparkSession, data_dir: str) -> CleanTables:
-    """All three clean tables."""
-    return clean_tables(read_feeds(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, product_attributes: Sequence[str] = ()) -> CleanTables:
+    """All three clean tables, the lines with these attributes of their products."""
+    return clean_tables(read_feeds(spark, data_dir), product_attributes)
+
+
+def history(spark: SparkSession, data_dir: str) -> CleanTables:
+    """The clean tables as far as features and labels up to the default cutoff need them."""
+    return clean_tables(read_feeds(spark, data_dir), ["category"], FEATURE_CUTOFF + timedelta(CHURN_HORIZON_DAYS))
 
 
-def star(spark: SparkSession, data_dir: str) -> Star:
-    """The star, keyed by ids."""
-    return star_view(clean(spark, data_dir))
+def star(spark: SparkSession, data_dir: str, product_attributes: Sequence[str] = ()) -> Star:
+    """The star, keyed by ids, the items with these attributes of their products."""
+    return star_view(clean(spark, data_dir, product_attributes))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn features at the default cutoff."""
-    return churn_features(clean(spark, data_dir)).drop("cutoff_date")
+    return churn_features(history(spark, data_dir)).drop("cutoff_date")
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> ChurnModel:

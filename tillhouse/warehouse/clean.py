@@ -1,6 +1,8 @@
 """The three clean tables together, and the wide mart that joins them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.schemas import CUSTOMER_ATTRIBUTES, MART, MART_PRODUCT_ATTRIBUTES
 from tillhouse.warehouse.customers import clean_customers
-from tillhouse.warehouse.lines import clean_lines, line_traffic, price_lines
+from tillhouse.warehouse.lines import clean_lines, dated_through, line_traffic, price_lines
 from tillhouse.warehouse.products import clean_products
 
 
@@ -31,10 +33,15 @@ class CleanTables:
             object.__setattr__(self, "traffic", line_traffic(self.lines))
 
 
-def clean_tables(feeds: Feeds) -> CleanTables:
-    """Clean the three feeds without storing anything."""
+def clean_tables(feeds: Feeds, product_attributes: Sequence[str] = (), last_day: date | None = None) -> CleanTables:
+    """Clean the three feeds without storing anything.
+
+    The lines take ``product_attributes`` along when they are priced, which saves a second join. Lines after
+    ``last_day`` are left out before the shuffle that finds replays.
+    """
     products, traffic = clean_products(feeds.products), line_traffic(feeds.orders)
-    lines = price_lines(clean_lines(feeds.orders), products, traffic)
+    orders = feeds.orders if last_day is None else dated_through(feeds.orders, last_day)
+    lines = price_lines(clean_lines(orders), products, traffic, product_attributes=product_attributes)
     return CleanTables(products, clean_customers(feeds.customers), lines, traffic)
 
 

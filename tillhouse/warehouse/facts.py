@@ -93,13 +93,13 @@ def link_lines(
 
 def loadable(linked: DataFrame) -> DataFrame:
     """The linked lines that have all their parents."""
-    return linked.where(_has_all_parents())
+    return linked.where(has_all_parents())
 
 
 def orphans(linked: DataFrame) -> DataFrame:
     """The linked lines that would break a foreign key, with a flag for each missing parent."""
     flags = (F.col(f"{parent}_key").isNull().alias(f"unknown_{parent}") for parent in _PARENTS)
-    return linked.where(~_has_all_parents()).select(*_ORPHAN_COLUMNS, *flags)
+    return linked.where(~has_all_parents()).select(*_ORPHAN_COLUMNS, *flags)
 
 
 def number_lines(linked: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def number_lines(linked: DataFrame) -> DataFrame:
 
     Orphans sort last, so leaving them out makes no gap.
     """
-    return with_position(linked, [~_has_all_parents(), "feed_seq"], "item_key")
+    return with_position(linked, [~has_all_parents(), "feed_seq"], "item_key")
 
 
 def fact_orders(loaded: DataFrame) -> DataFrame:
@@ -123,14 +123,14 @@ def fact_order_items(numbered: DataFrame, orders: DataFrame | None = None) -> Da
     return lookup(loaded, orders.select("order_id", "order_key"), "order_id").select(*ITEM_COLUMNS)
 
 
-def roll_up_orders(loaded: DataFrame) -> DataFrame:
-    """One row per order, still without a key.
+def roll_up_orders(loaded: DataFrame, **further: Column) -> DataFrame:
+    """One row per order of linked lines or of items, still without a key, and with any ``further`` aggregates.
 
     Order-level fields repeat on every line, and lines can disagree: the first line that has a value
     decides. Amounts add up over all lines, whatever their own status.
     """
-    header = [F.min_by(name, "feed_seq").alias(name) for name in _ALWAYS_FILLED]
-    for name in _SOMETIMES_FILLED:
+    header = [F.min_by(name, "feed_seq").alias(name) for name in _ALWAYS_FILLED if name in loaded.columns]
+    for name in (name for name in _SOMETIMES_FILLED if name in loaded.columns):
         header.append(F.min_by(name, F.when(F.col(name).isNotNull(), F.col("feed_seq"))).alias(name))
     amounts = named(
         is_returned=F.max("is_returned"),
@@ -141,8 +141,9 @@ def roll_up_orders(loaded: DataFrame) -> DataFrame:
         gross_margin=money(money_total("net_revenue") - money_total("cogs")),
         item_count=F.sum("quantity"),
     )
-    return loaded.groupBy("order_id").agg(*header, *amounts)
+    return loaded.groupBy("order_id").agg(*header, *amounts, *named(**further))
 
 
-def _has_all_parents() -> Column:
+def has_all_parents() -> Column:
+    """True for a linked line that the star can take."""
     return all_present(*(f"{parent}_key" for parent in _PARENTS))

@@ -1,5 +1,8 @@
 """Cleaning and pricing of order lines. Batch, incremental and streaming jobs share these steps."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return valid_lines(distinct_lines(raw)).select(*CLEAN_LINES)
 
 
+def dated_through(raw: DataFrame, last_day: date) -> DataFrame:
+    """Leave out raw rows of later days. The written date is compared as text, which needs no parsing."""
+    return raw.where(F.replace(F.left("order_timestamp", F.lit(10)), F.lit("/"), F.lit("-")) <= last_day.isoformat())
+
+
 def with_order_time(raw: DataFrame) -> DataFrame:
     """Add ``ordered_at``, null if the written time is invalid. The feed fields stay as written."""
     return raw.withColumn("ordered_at", parse_timestamp("order_timestamp"))
@@ -75,13 +83,18 @@ def line_traffic(lines: DataFrame) -> Traffic:
 
 
 def price_lines(
-    lines: DataFrame, products: DataFrame, traffic: Traffic | None = None, spread_by: str = "feed_seq"
+    lines: DataFrame,
+    products: DataFrame,
+    traffic: Traffic | None = None,
+    spread_by: str = "feed_seq",
+    product_attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Add catalog cost, revenue and margin. The line keeps its own price; an unknown product has no cost.
 
-    ``traffic`` and ``spread_by`` are as in ``lookup``.
+    ``traffic`` and ``spread_by`` are as in ``lookup``. ``product_attributes`` come along in the same join.
     """
-    costed = lookup(lines, products.select("product_id", "unit_cost"), "product_id", "left", spread_by, traffic)
+    costs = products.select("product_id", "unit_cost", *product_attributes)
+    costed = lookup(lines, costs, "product_id", "left", spread_by, traffic)
     return (
         with_revenue(costed)
         .withColumn("cogs", money(F.col("quantity") * F.col("unit_cost")))
@@ -96,6 +109,7 @@ def price_lines(
             "realized_net_revenue",
             "realized_cogs",
             money(F.col("realized_net_revenue") - F.col("realized_cogs")).alias("realized_gross_margin"),
+            *product_attributes,
         )
     )
 

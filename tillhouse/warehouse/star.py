@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.settings import CALENDAR, Period
+from tillhouse.sources.schemas import PRICED_LINES
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.clean import CleanTables
@@ -70,7 +71,7 @@ def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = Fa
 
     Reports only join and count keys, so they give the same results as on a loaded star, without the four
     global sorts that dense keys cost. For a single report, leave it a view that computes only what that report
-    reads. For several, have it ``stored`` in scratch space.
+    reads. For several, have it ``stored`` in scratch space. Items keep the product attributes that the lines have.
     """
     spark = clean.lines.sparkSession
     keep = materialize if stored else lambda rows: rows
@@ -80,13 +81,14 @@ def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = Fa
     items = loaded.withColumns({"item_key": F.col("feed_seq"), "order_key": F.col("order_id")})
     customers = clean.customers.withColumn("customer_key", F.col("customer_id"))
     products = clean.products.withColumn("product_key", F.col("product_id"))
+    carried = [name for name in dimensions.PRODUCT_COLUMNS if name in clean.lines.columns and name not in PRICED_LINES]
     return Star(
         dim_customer=customers.select(*dimensions.CUSTOMER_COLUMNS),
         dim_product=products.select(*dimensions.PRODUCT_COLUMNS),
         dim_channel=dimensions.dim_channel(spark),
         dim_date=dimensions.dim_date(spark, calendar),
         fact_orders=orders.select(*facts.ORDER_COLUMNS),
-        fact_order_items=items.select(*facts.ITEM_COLUMNS),
+        fact_order_items=items.select(*facts.ITEM_COLUMNS, *carried),
         calendar=calendar,
         traffic=clean.traffic.known_as(order_key="order_id", customer_key="customer_id", product_key="product_id"),
     )
