@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import is_completed, named
-from tillhouse.functions.numbers import MONEY, money_total
+from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.text import fingerprint
 from tillhouse.sources.batches import BatchStore, BatchTable
 from tillhouse.sources.schemas import ORDER_FIELDS
@@ -39,17 +39,27 @@ def start(orders: DataFrame, folder: str, every: str | None = None) -> Streaming
         "is_order",
         *(F.when(~F.col("is_order"), F.col(name)).alias(name) for name in ("line", "order_timestamp", "net_revenue")),
     )
-    activity = runtime.first_arrivals(announced).groupBy("customer_id").agg(
-        *named(
-            first_order_timestamp=F.min("order_timestamp"),
-            last_order_timestamp=F.max("order_timestamp"),
-            frequency=F.count_if("is_order"),
-            total_net_spend=money_total("net_revenue"),
-        )
+    write = runtime.adding_up(
+        ACTIVITY,
+        _activity,
+        first_order_timestamp=F.min("first_order_timestamp"),
+        last_order_timestamp=F.max("last_order_timestamp"),
     )
-    return runtime.start(activity, folder, runtime.into(ACTIVITY), every)
+    return runtime.start(runtime.first_arrivals(announced), folder, write, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every customer."""
     return BatchStore(spark, folder).read(ACTIVITY)
+
+
+def _activity(announced: DataFrame) -> DataFrame:
+    return announced.select(
+        "customer_id",
+        *named(
+            first_order_timestamp="order_timestamp",
+            last_order_timestamp="order_timestamp",
+            frequency=F.col("is_order").cast("int"),
+            total_net_spend="net_revenue",
+        ),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import fails, named
-from tillhouse.functions.numbers import MONEY, money_total
+from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.text import or_unknown
 from tillhouse.functions.times import parse_timestamp
 from tillhouse.sources.batches import BatchStore, BatchTable
@@ -42,21 +42,8 @@ def start(
     """
     is_late = F.col("received_at") > parse_timestamp("order_timestamp") + F.lit(allowed_delay)
     on_time = runtime.first_arrivals(orders.where(fails(is_late)).select(*ORDER_FIELDS))
-    totals = (
-        with_revenue(valid_lines(with_order_time(on_time)))
-        .groupBy("order_date", or_unknown("channel").alias("channel"))
-        .agg(
-            *named(
-                line_count=F.count("*"),
-                return_lines=F.count_if("is_return"),
-                gross_revenue=money_total("gross_revenue"),
-                discounts=money_total("discount_amount"),
-                net_revenue=money_total("realized_net_revenue"),
-            )
-        )
-    )
     return (
-        runtime.start(totals, folder, runtime.into(DAILY_SALES), every),
+        runtime.start(on_time, folder, runtime.adding_up(DAILY_SALES, _sales), every),
         runtime.start(orders.where(is_late), f"{folder}/late", runtime.into(LATE_ROWS), every),
     )
 
@@ -69,3 +56,17 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def read_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows that came too late to be counted."""
     return BatchStore(spark, f"{folder}/late").read(LATE_ROWS)
+
+
+def _sales(new: DataFrame) -> DataFrame:
+    return with_revenue(valid_lines(with_order_time(new))).select(
+        "order_date",
+        *named(
+            channel=or_unknown("channel"),
+            line_count=F.lit(1),
+            return_lines=F.col("is_return").cast("int"),
+            gross_revenue="gross_revenue",
+            discounts="discount_amount",
+            net_revenue="realized_net_revenue",
+        ),
+    )

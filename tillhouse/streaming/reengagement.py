@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.columns import fails, is_completed, named
 from tillhouse.functions.times import days, moment
 from tillhouse.operators.frames import union_all
+from tillhouse.settings import QUIET_DAYS
 from tillhouse.sources.batches import BatchStore, BatchTable
 from tillhouse.streaming import runtime
 from tillhouse.warehouse.lines import valid_lines, with_order_time
 
-QUIET_DAYS = 45
-
 SPANS = BatchTable(
     "purchase_spans",
     {

@@ -1,19 +1,18 @@
 """What the streaming jobs share: the source, replay removal, and an exactly-once sink.
 
 No job uses a watermark. A replay or a late line can come months after its order and must still be handled
-exactly, so state is never evicted. It is kept small, and in RocksDB rather than on the heap.
+exactly, so state is never evicted. It is kept in RocksDB rather than on the heap.
 """
 
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.text import fingerprint
 from tillhouse.sources.batches import BatchStore, BatchTable
 from tillhouse.sources.schemas import LANDED, ddl
 
@@ -41,19 +40,14 @@ def read_order_stream(spark: SparkSession, path: str, files_per_batch: int | Non
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, across all batches, with its ``fingerprint``.
+    """Pass each distinct row on once, across all batches.
 
-    Streaming ``dropDuplicates`` shuffles every copy to one task, so each task first drops the copies that it
-    can see itself. The state then holds one fingerprint per row.
+    Streaming ``dropDuplicates`` would shuffle every copy of a hot row to one task, whereas an aggregate combines them
+    first. It gives out a row whenever that arrives, and the row is new if all its arrivals lie in one batch.
     """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    thinned = rows.mapInArrow(drop_local_copies, rows.schema)
-    return thinned.withColumn("fingerprint", fingerprint(rows.columns)).dropDuplicates(["fingerprint"])
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def start(changes: DataFrame, folder: str, write: BatchWriter, every: str | None = None) -> StreamingQuery:
@@ -97,6 +91,21 @@ def into(table: BatchTable) -> BatchWriter:
     return lambda store, batch, rows: store.write(table, batch, rows)
 
 
+def adding_up(table: BatchTable, entries: Callable[[DataFrame], DataFrame], **merges: Column) -> BatchWriter:
+    """The writer that adds the ``entries`` of each micro-batch to a keyed table's rows.
+
+    Entries have the table's columns. These are summed, unless ``merges`` has another aggregate for them.
+    """
+
+    def write(store: BatchStore, batch: str, rows: DataFrame) -> None:
+        new = entries(rows)
+        both = store.read(table, only=new.select(*table.key).distinct()).unionByName(new)
+        merged = (merges.get(name, F.sum(name)).alias(name) for name in table.schema if name not in table.key)
+        store.write(table, batch, both.groupBy(*table.key).agg(*merged))
+
+    return write
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state store settings that the session leaves open. A query copies them as it starts."""
