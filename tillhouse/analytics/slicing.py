@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import measures
 from tillhouse.functions.columns import all_of, is_completed, named
 from tillhouse.functions.numbers import money_total, ratio_or_zero, total
-from tillhouse.functions.times import date_key_within
+from tillhouse.functions.times import date_key_within, date_of_key, year_month
+from tillhouse.operators.frames import small_table, union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.settings import CHANNELS, Period
+from tillhouse.settings import ALL, CHANNELS, Period
+from tillhouse.warehouse.facts import roll_up_orders
 from tillhouse.warehouse.star import Star
 
 _CARDS = (
@@ -23,7 +25,24 @@ _CARDS = (
     "gross_profit",
     "active_customers",
     "repeat_customers",
+    "net_revenue_py",
+    "yoy_growth",
 )
+_RIBBON = (
+    "net_revenue",
+    "net_revenue_py",
+    "yoy_growth",
+    "gross_profit",
+    "gross_margin_rate",
+    "completed_orders",
+    "average_order_value",
+    "active_customers",
+    "repeat_customer_rate",
+    "return_rate",
+)
+
+# Return rates below this band are good, and those above it alarming.
+RETURN_RATE_BAND_PCT = (6, 9)
 
 
 @dataclass(frozen=True)
@@ -65,32 +84,83 @@ def sliced_kpis(star: Star, chosen: Slice = Slice()) -> DataFrame:
     """
     dates = chosen.dates or star.calendar
     now, year_ago = date_key_within(dates), date_key_within(Period(*map(_year_earlier, dates)))
-    orders = slice_star(star, replace(chosen, dates=None, categories=None)).fact_orders.where(now | year_ago)
-    items_per_order = (
-        slice_star(star, Slice(categories=chosen.categories))
-        .fact_order_items.groupBy("order_key")
-        .agg(*named(items=F.count_if(is_completed()), item_net=money_total("net_revenue", is_completed())))
+    # Rolling the items up gives the orders and their chosen items at once, so the order fact is not needed.
+    is_chosen = is_completed() & _among(category=chosen.categories)
+    rolled_up = roll_up_orders(
+        star.items_with([] if chosen.categories is None else ["category"]),
+        order_key=F.min("order_key"),
+        items=F.count_if(is_chosen),
+        item_net=money_total("net_revenue", is_chosen),
     )
-    totals = named(
-        **measures.order_totals(now),
-        net_py=money_total("net_amount", year_ago & is_completed()),
-        items=total("items", now),
-        item_net=money_total("item_net", now),
-    )
-    per_customer = orders.join(items_per_order, "order_key", "left").groupBy("customer_key").agg(*totals)
+    orders = _orders_of_any_date(replace(star, fact_orders=rolled_up), chosen).where(now | year_ago)
+    totals = named(**_card_totals(now, year_ago), items=total("items", now), item_net=money_total("item_net", now))
+    per_customer = orders.groupBy("customer_key").agg(*totals)
 
-    formulas = measures.revenue_formulas() | measures.order_formulas() | measures.customer_formulas()
+    formulas = _card_formulas()
     return per_customer.withColumns(measures.head_counts()).agg(
         *(formulas[name].alias(name) for name in _CARDS),
-        *named(
-            net_revenue_py=money_total("net_py"),
-            yoy_growth=ratio_or_zero(total("net") - total("net_py"), total("net_py")),
-            item_count=total("items"),
-            item_net_revenue=money_total("item_net"),
-        ),
+        *named(item_count=total("items"), item_net_revenue=money_total("item_net")),
     )
 
 
+def overview_page(star: Star, chosen: Slice = Slice()) -> DataFrame:
+    """The dashboard's overview under the order filters: the card ribbon, and its measures by month and by channel.
+
+    Every chosen month and channel has a row, with or without orders. ``return_signal`` is green or red where the
+    return rate lies outside ``RETURN_RATE_BAND_PCT``.
+    """
+    dates = chosen.dates or star.calendar
+    now, year_ago = F.col("years_back") == 0, F.col("years_back") == 1
+    periods = (dates, Period(*map(_year_earlier, dates)))
+    roles = F.array_compact(F.array(*(F.when(date_key_within(period), back) for back, period in enumerate(periods))))
+    month = year_month(F.add_months(date_of_key(), 12 * F.col("years_back")))
+    orders = star.describe(_orders_of_any_date(star, chosen), ["channel_name"])
+    orders = orders.where(date_key_within(Period(periods[1].first, dates.last)))
+    totals = _card_totals(now, year_ago)
+    cells = (
+        orders.withColumn("years_back", F.explode(roles))
+        .groupBy("customer_key", "channel_name", month.alias("month"))
+        .agg(*named(**totals))
+    )
+    panels = {"ribbon": F.lit(ALL), "month": F.col("month"), "channel": F.col("channel_name")}
+    places = F.array(*(F.struct(*named(panel=F.lit(panel), label=label)) for panel, label in panels.items()))
+    per_customer = (
+        cells.select("*", F.inline(places))
+        .groupBy("panel", "label", "customer_key")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .withColumns(measures.head_counts())
+    )
+
+    labels = [
+        ("ribbon", ALL),
+        *(("month", month) for month in sorted({f"{day:%Y-%m}" for day in dates.days()})),
+        *(("channel", name) for name in ([c.name for c in CHANNELS] if chosen.channels is None else chosen.channels)),
+    ]
+    rows = union_all([per_customer, small_table(orders.sparkSession, labels, "panel string, label string")])
+    formulas, (low, high) = _card_formulas(), RETURN_RATE_BAND_PCT
+    returned, placed = total("returned") * 100, F.greatest(total("orders"), F.lit(1))
+    signal = F.when(returned < low * placed, "Green").when(returned > high * placed, "Red")
+    return rows.groupBy("panel", "label").agg(
+        *(formulas[name].alias(name) for name in _RIBBON), signal.alias("return_signal")
+    )
+
+
+def _orders_of_any_date(star: Star, chosen: Slice) -> DataFrame:
+    return slice_star(star, replace(chosen, dates=None, categories=None)).fact_orders
+
+
+def _card_totals(now: Column, year_ago: Column) -> dict[str, Column]:
+    totals = measures.order_totals(now)
+    needed = {name: totals[name] for name in ("orders", "completed", "returned", "net", "cost")}
+    return needed | {"net_py": money_total("net_amount", year_ago & is_completed())}
+
+
+def _card_formulas() -> dict[str, Column]:
+    growth = ratio_or_zero(total("net") - total("net_py"), total("net_py"))
+    formulas = measures.revenue_formulas() | measures.order_formulas() | measures.customer_formulas()
+    return formulas | {"net_revenue_py": money_total("net_py"), "yoy_growth": growth}
+
+
 def _among(**choices: Sequence[str] | None) -> Column:
     return all_of(F.col(name).isin(list(values)) for name, values in choices.items() if values is not None)
 

@@ -64,12 +64,17 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards under one setting of every dashboard filter."""
-    return slicing.sliced_kpis(inputs.star(spark, data_dir), LOYAL_ONLINE_SHOPPERS)
+    return slicing.sliced_kpis(inputs.star(spark, data_dir, ["category"]), LOYAL_ONLINE_SHOPPERS)
+
+
+def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full card ribbon under the order filters, and its measures by month and by sales channel."""
+    return slicing.overview_page(inputs.star(spark, data_dir), LOYAL_ONLINE_SHOPPERS)
 
 
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue from the total down through category and region to sales channel."""
-    return measures.revenue_decomposition(inputs.star(spark, data_dir))
+    return measures.revenue_decomposition(inputs.star(spark, data_dir, ["category"]))
 
 
 def dashboard_measure_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def discount_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective discount against margin and orders, by category."""
-    return discounts.category_discount_margin(inputs.star(spark, data_dir))
+    return discounts.category_discount_margin(inputs.star(spark, data_dir, ["category"]))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,11 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(inputs.star(spark, data_dir))
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of buyers without a second purchase on each day of their first year, overall and per source."""
+    return cohorts.repeat_purchase_curve(inputs.star(spark, data_dir))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, scored from 1 to 5."""
     return rfm.rfm_scores(rfm.rfm_metrics(inputs.star(spark, data_dir)))
