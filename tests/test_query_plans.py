@@ -1,11 +1,12 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tillhouse.analytics.slicing import Slice, slice_star
-from tillhouse.queries import cleaning, inputs, reports, retention
+from tillhouse.queries import cleaning, dashboard, inputs, reports, retention
 from tillhouse.settings import Period
 from tillhouse.warehouse.star import star_view
 
@@ -19,6 +20,11 @@ def plan_of(capsys):
     return explain
 
 
+def line_shuffles(plan: str) -> list[str]:
+    """The first key of each shuffle whose rows still have an order id."""
+    return re.findall(r"\) Exchange\nInput .*order_id.*\nArguments: hashpartitioning\((\w+)", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [cleaning.analytical_mart, reports.margin_leakage, reports.channel_clv, retention.score_customers],
@@ -38,6 +44,36 @@ def test_the_mart_shuffles_its_lines_by_product_only_once(strained_spark, sample
     assert sum("hashpartitioning(product_id" in step and "xxhash64(feed_seq" in step for step in plan) == 1
 
 
+def test_features_join_products_once_and_shuffle_lines_three_times(strained_spark, sample_dir, plan_of):
+    plan = plan_of(inputs.features(strained_spark, sample_dir))
+    assert line_shuffles(plan) == ["order_id", "product_id", "customer_id"]
+    assert plan.count("raw_orders.parquet") == 1
+    assert plan.index("<= 2025-12-30") < plan.index("hashpartitioning(order_id")
+
+
+def test_the_cards_look_each_dimension_up_once(strained_spark, sample_dir, plan_of):
+    plan = plan_of(dashboard.sliced_kpis(strained_spark, sample_dir))
+    assert line_shuffles(plan) == ["order_id", "product_id", "customer_id", "order_id"]
+    assert plan.count("raw_orders.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reports.executive_scorecard, reports.margin_leakage, retention.activation_list],
+    ids=lambda query: query.__name__,
+)
+def test_a_report_scans_the_order_feed_for_hot_keys_and_once_more(
+    strained_spark, sample_dir, plan_of, monkeypatch, query
+):
+    frame, plans = type(strained_spark.range(1)), []
+    write, collect = frame.write.fget, frame.collect
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    everything = plan_of(query(strained_spark, sample_dir)) + "".join(plans)
+    assert everything.count("raw_orders.parquet") == 2
+    assert line_shuffles(everything).count("product_id") == 1
+
+
 def test_a_date_filter_reaches_the_scan_of_a_stored_fact(spark, sample_dir, plan_of):
     star = star_view(inputs.clean(spark, sample_dir), stored=True)
     april = slice_star(star, Slice(dates=Period(date(2025, 4, 1), date(2025, 4, 30))))

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.churn.campaign import CAMPAIGN_THRESHOLD
 from tillhouse.churn.retention import risk_distribution
 from tillhouse.churn.selection import Grid
 from tillhouse.operators.rules import DataQualityError
@@ -22,8 +23,10 @@ from tillhouse.plans import (
     intake,
     reports,
     scoring,
+    star_refresh,
     training,
     warehouse,
+    winback,
 )
 from tillhouse.session import build_session
 from tillhouse.settings import CALENDAR, CHURN_HORIZON_DAYS, FEATURE_CUTOFF, Period
@@ -34,6 +37,7 @@ from tillhouse.streaming import customer_activity, daily_sales, priced_lines, re
 from tillhouse.warehouse.clean import analytical_mart
 from tillhouse.warehouse.customers import clean_customers
 from tillhouse.warehouse.products import clean_products
+from tillhouse.warehouse.quality import stored_text_check
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -55,9 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run all stages from the raw feeds to retention actions, resuming an unfinished run."""
-    settings = end_to_end.RunSettings(
-        options.strict, Period(*options.calendar), options.cutoff, options.horizon, _training_settings(options)
-    )
+    calendar, search = Period(*options.calendar), _training_settings(options)
+    settings = end_to_end.RunSettings(options.strict, calendar, options.cutoff, options.horizon, search, options.by_day)
     return risk_distribution(end_to_end.run_all(spark, options.input, options.output, settings, not options.restart))
 
 
@@ -74,8 +77,15 @@ def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build, check and publish the star from the clean tables."""
-    calendar = Period(*options.calendar)
-    return warehouse.run_warehouse_load(spark, f"{options.output}/clean", f"{options.output}/warehouse", calendar)
+    folders = f"{options.output}/clean", f"{options.output}/warehouse"
+    return warehouse.run_warehouse_load(spark, *folders, Period(*options.calendar), options.by_day)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply one landed delivery of all three feeds to a star that is kept current."""
+    delivery = {feed: _landed(spark, options.input, feed) for feed in LANDED}
+    folder = f"{options.output}/incremental/star"
+    return star_refresh.refresh_star(spark, {options.batch: delivery}, folder, Period(*options.calendar))
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -84,10 +94,12 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a Spark SQL statement over the published star."""
+    """Run a Spark SQL statement over the published star, and keep its whole result if asked to."""
     if options.file is not None:
-        return warehouse.run_sql_file(spark, f"{options.output}/warehouse", options.file)
-    return warehouse.run_sql(spark, f"{options.output}/warehouse", options.text)
+        result = warehouse.run_sql_file(spark, f"{options.output}/warehouse", options.file)
+    else:
+        result = warehouse.run_sql(spark, f"{options.output}/warehouse", options.text)
+    return result if options.save is None else exports.export_result(result, options.save, options.format)
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
@@ -116,6 +128,19 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     return risk_distribution(scoring.run_scoring(spark, model, *folders))
 
 
+def _winback(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Score the customers who fall due on the given dates, and export those worth contacting."""
+    model = options.model or f"{options.output}/model/{training.MODEL}"
+    paths = f"{options.output}/clean", model, f"{options.output}/winback"
+    due = winback.run_winback(spark, *paths, options.dates, options.threshold)
+    return due.where(due.run_date.isin(options.dates)).groupBy("run_date", "is_targeted").count().orderBy("run_date")
+
+
+def _check_text(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report the published star's text that is not in its documented form."""
+    return stored_text_check(warehouse.open_star(spark, f"{options.output}/warehouse"))
+
+
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Check the stored clean tables and features."""
     checks = acceptance.run_acceptance_checks(spark, f"{options.output}/clean", f"{options.output}/features").collect()
@@ -186,7 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, reads_feeds: bool = False, what: Sequence[str] = ()) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         if what:
             sub.add_argument("what", choices=what)
@@ -195,9 +221,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("output", help="folder with the outputs of all stages")
         return sub
 
-    run, land, clean = (add(command, reads_feeds=True) for command in (_run, _intake, _clean))
-    load, _, sql, feature, backfill, train, score, _ = map(
-        add, (_load, _report, _sql, _features, _backfill, _train, _score, _check)
+    run, land, clean, refresh = (add(command, reads_feeds=True) for command in (_run, _intake, _clean, _refresh))
+    load, _, sql, feature, backfill, train, score, campaign, _, _ = map(
+        add, (_load, _report, _sql, _features, _backfill, _train, _score, _winback, _check, _check_text)
     )
     add(_export, what=("mart", "dashboard", "activation-list"))
     merge = add(_merge, reads_feeds=True, what=("lines", "orders", "customer-keys"))
@@ -207,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (run, clean):
         sub.add_argument("--strict", action="store_true", help="stop at any invalid row instead of quarantining it")
     for sub in (run, load):
+        sub.add_argument("--by-day", action="store_true", help="store the facts in one folder per day")
+    for sub in (run, load, refresh):
         sub.add_argument("--calendar", type=day, nargs=2, default=CALENDAR, metavar=("FIRST", "LAST"))
     for sub in (run, feature):
         sub.add_argument("--cutoff", type=day, default=FEATURE_CUTOFF, help="history ends at the start of this day")
@@ -222,9 +250,15 @@ def _parser() -> argparse.ArgumentParser:
     statement = sql.add_mutually_exclusive_group(required=True)
     statement.add_argument("--text", help="the statement")
     statement.add_argument("--file", help="a UTF-8 file that holds the statement")
+    sql.add_argument("--save", metavar="FOLDER", help="keep the whole result in this folder")
+    sql.add_argument("--format", choices=exports.FILE_FORMATS, default="parquet", help="of the saved result")
     backfill.add_argument("cutoffs", type=day, nargs="+")
-    score.add_argument("--model", help="a saved model or a scorecard table; by default the model trained last")
-    merge.add_argument("--batch", required=True, help="the delivery's name; names must sort in delivery order")
+    campaign.add_argument("dates", type=day, nargs="+")
+    campaign.add_argument("--threshold", type=float, default=CAMPAIGN_THRESHOLD, help="lowest probability to contact")
+    for sub in (score, campaign):
+        sub.add_argument("--model", help="a saved model or a scorecard table; by default the model trained last")
+    for sub in (merge, refresh):
+        sub.add_argument("--batch", required=True, help="the delivery's name; names must sort in delivery order")
     merge.add_argument("--catalog", help="folder with the product and customer feeds, if not the input folder")
     stream.add_argument("--every", help="trigger interval, such as '1 minute'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int)

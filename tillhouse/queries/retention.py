@@ -1,17 +1,23 @@
 """Scores of the stored scorecard, how good they are, and what to do about them."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.churn import campaign, evaluation, importance, retention
+from tillhouse.churn import campaign, evaluation, importance, retention, scoring
+from tillhouse.churn.features import model_inputs
 from tillhouse.churn.models import PROBABILITY
-from tillhouse.churn.scoring import with_probability
+from tillhouse.operators.frames import side_by_side
 from tillhouse.plans.exports import export_activation_list
 from tillhouse.plans.scoring import write_scores
+from tillhouse.plans.winback import write_campaign
 from tillhouse.queries import inputs
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.settings import CALENDAR, FEATURE_CUTOFF
+from tillhouse.sources.scratch import materialize, scratch_folder, temporary_copies
+from tillhouse.warehouse.clean import CleanTables
+from tillhouse.warehouse.star import star_view
 
 
 def retention_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs by how much average precision falls when each is shuffled."""
-    predict = partial(with_probability, model=inputs.scorecard(spark, data_dir))
+    predict = partial(scoring.with_probability, model=inputs.scorecard(spark, data_dir))
     return importance.permutation_importance(materialize(inputs.features(spark, data_dir)), predict)
 
 
@@ -82,7 +88,23 @@ def retention_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_opportunity(inputs.scored(spark, data_dir))
 
 
+@temporary_copies()
 def activation_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every buyer with contact details, segment, risk and action as CSV."""
-    star, scored = inputs.star(spark, data_dir), inputs.scored(spark, data_dir)
-    return export_activation_list(star, scored, scratch_folder(spark))
+    clean = _stored_clean(spark, data_dir)
+    scored = scoring.score_customers(model_inputs(clean, [FEATURE_CUTOFF]), inputs.scorecard(spark, data_dir))
+    return export_activation_list(star_view(clean), scored, scratch_folder(spark))
+
+
+@temporary_copies()
+def winback_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the win-back campaign for every day of the calendar, and give all customers who fell due."""
+    clean, model = _stored_clean(spark, data_dir), inputs.scorecard(spark, data_dir)
+    return write_campaign(clean, model, scratch_folder(spark), CALENDAR.days())
+
+
+def _stored_clean(spark: SparkSession, data_dir: str) -> CleanTables:
+    """The clean tables for a job that reads them twice."""
+    clean = inputs.clean(spark, data_dir, ["category"])
+    customers, lines = side_by_side(spark, [partial(materialize, clean.customers), partial(materialize, clean.lines)])
+    return replace(clean, customers=customers, lines=lines)
