@@ -41,6 +41,10 @@ _DOCUMENT = ("doc_id", "text_hash")
 _WINDOWS_AT_ONCE = 1 << 16
 _NARROWING = 5
 
+# No UTF-8 text has any of these bytes. Should damaged text have the upper two, they count as the lowest.
+_ANCHOR_MARK = b"\xfe"
+_WITHOUT_MARKS = bytes.maketrans(b"\xfe\xff", b"\xfd\xfd")
+
 
 @dataclass(frozen=True)
 class RepeatSettings:
@@ -63,6 +67,11 @@ class RepeatSettings:
         """At how many offsets an anchor can lie in a window."""
         return self.min_bytes // 2 + 1
 
+    @property
+    def anchor_bytes(self) -> int:
+        """The length of an anchor."""
+        return self.min_bytes - self.anchor_places + 1
+
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Remove every UTF-8 byte that is covered by a window which also starts somewhere else, in any document.
@@ -117,7 +126,7 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
             spans.append(_copied(fragments, variants, traffic, settings))
 
         work = new_scratch(spark)
-        dealt = union_all([*calm, contested]).select(*_DOCUMENT, "start", "anchor", "copies", "bytes")
+        dealt = union_all([*calm, contested]).select(*_DOCUMENT, "start", "lead", "anchor", "copies", "bytes")
         indexed = (
             dealt.repartition(shuffle_partitions(spark), "anchor")
             .sortWithinPartitions("anchor")
@@ -242,7 +251,7 @@ def _fragments(settings: RepeatSettings, texts: Sequence[bytes]) -> pa.ListArray
         start=starts - origins[owners],
         windows=ends - starts,
         lead=anchors - starts,
-        anchor=hashes(anchors, anchors + settings.min_bytes - settings.anchor_places + 1, 0),
+        anchor=hashes(anchors, anchors + settings.anchor_bytes, 0),
         fingerprint=hashes(starts, ends + settings.min_bytes - 1, 1),
     )
 
@@ -251,7 +260,7 @@ def _pick_anchors(data: bytes, first: int, count: int, settings: RepeatSettings)
     """Where the anchors of ``count`` windows start: at the first place whose leading bytes have the least hash."""
     places = settings.anchor_places
     leading = np.ndarray(count + places - 1, "<u8", data, offset=first, strides=(1,))
-    surplus_bits = np.uint64(8 * max(8 - (settings.min_bytes - places + 1), 0))
+    surplus_bits = np.uint64(8 * max(8 - settings.anchor_bytes, 0))
     best = leading * (GOLDEN << surplus_bits) & np.uint64(0xFFFFFFFF << 32)
     best |= np.arange(first, first + len(best), dtype=np.uint64)
     covered = 1
@@ -267,9 +276,10 @@ def _find_repeats(
 ) -> Iterator[pa.RecordBatch]:
     """Index fragments that come ordered by anchor, and give the repeated spans of those that occur once."""
     for fragments in _collections(batches, settings.collection_size):
-        index = build_index(fragments["bytes"].to_pylist(), settings.min_bytes, work_uri)
+        strings, window = _abridged(fragments["bytes"].to_pylist(), fragments["lead"].to_pylist(), settings)
+        index = build_index(strings, window, work_uri)
         is_single = np.repeat(fragments["copies"].to_numpy() == 1, index.lengths)
-        windows = np.flatnonzero(is_single & (index.longest_repeats() >= settings.min_bytes))
+        windows = np.flatnonzero(is_single & (index.longest_repeats() >= window))
         origins = offsets(index.lengths)
         owners = np.searchsorted(origins, windows, side="right") - 1
         starts = windows - origins[owners] + fragments["start"].to_numpy()[owners]
@@ -278,6 +288,23 @@ def _find_repeats(
         yield from pa.table({name: fragments[name].take(owners) for name in _DOCUMENT} | spans).to_batches()
 
 
+def _abridged(fragments: Sequence[bytes], leads: Sequence[int], settings: RepeatSettings) -> tuple[list[bytes], int]:
+    """The fragments with each anchor replaced by a mark and a short number, and the length that a window then has.
+
+    Every window holds the anchor and so exactly one mark, which keeps equal windows equal and all others apart. The
+    construction is spared a third of its rounds, and two thirds of its work.
+    """
+    digits = range(0, len(fragments).bit_length(), 7)
+    names, strings = {}, []
+    for fragment, lead in zip(fragments, leads):
+        fragment = fragment.translate(_WITHOUT_MARKS)
+        anchor = fragment[lead : lead + settings.anchor_bytes]
+        if anchor not in names:
+            names[anchor] = _ANCHOR_MARK + bytes(len(names) >> shift & 127 for shift in digits)
+        strings.append(fragment[:lead] + names[anchor] + fragment[lead + settings.anchor_bytes :])
+    return strings, settings.min_bytes - settings.anchor_bytes + len(_ANCHOR_MARK) + len(digits)
+
+
 def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup the rows into tables that end with the anchor that takes them to ``size``."""
     waiting = []
