@@ -39,8 +39,10 @@ def test_the_query_renders_chatml_and_marks_the_replies(spark, sample_dir):
     logged = {}
     for row in sorted(spark.read.parquet(f"{sample_dir}/conversations.parquet").collect()):
         logged.setdefault(row.conv_id, []).append((row.role, row.text))
-    for row, (key, own, _) in zip(sorted(queries.formatted_chats(spark, sample_dir).collect()), maximal(logged), strict=True):
-        assert (row.conv_id, row.text) == (key, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in own))
+    rendered = sorted(queries.formatted_chats(spark, sample_dir).collect())
+    for row, (key, own, _) in zip(rendered, maximal(logged), strict=True):
+        assert row.conv_id == key
+        assert row.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in own)
         replies = [f"{text}<|im_end|>" for role, text in own if role == "assistant"]
         assert [row.text[start:end] for start, end in row.loss_spans] == replies
 

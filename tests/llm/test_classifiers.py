@@ -30,7 +30,8 @@ def toxicity_model():
 
 @pytest.fixture(scope="module")
 def quality_model():
-    return quality.fit_quality(sample_of([shouted(prose(30, n)) for n in range(30)], [prose(30, -n) for n in range(60)]))
+    junk = [shouted(prose(30, seed)) for seed in range(30)]
+    return quality.fit_quality(sample_of(junk, [prose(30, -seed) for seed in range(60)]))
 
 
 @pytest.mark.parametrize(

@@ -60,7 +60,8 @@ def test_the_query_comes_near_its_targets_without_any_python(spark, sample_dir,
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", None), (2, "a", "x y"), (2, "a", "x y"), (None, "a", "z " * 200_000), (3, "empty", ""), (4, "no", "x")]
+    rows = [(1, "a", None), (2, "a", "x y"), (2, "a", "x y"), (None, "a", "z " * 200_000)]
+    rows += [(3, "empty", ""), (4, "no", "x")]
     mix = plan_mix(corpus(spark, rows), lambda source, _: F.when(source != "no", 1), MixSettings(share=9.0))
     assert tuples(mix.documents, ["doc_id", "size", "target", "taken"]) == [
         (1, 0, 600_006, 0),

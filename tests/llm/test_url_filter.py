@@ -54,8 +54,8 @@ def test_the_query_matches_its_definition_without_joins_or_python(spark, larger_
 def test_odd_urls_and_rules_in_two_passes(spark):
     odd = [("allow", "both.test", None), ("block", "BOTH.test", ""), ("allow", "a.tie", "/"), ("block", "tie", "/bc")]
     ignored = [("block", None, "/"), ("block", "", ""), (None, "planet", "/"), ("block", "plan", "et/")]
-    rows, rules = pages(spark, [url for url, *_ in CASES]), small_table(spark, [*queries.URL_RULES, *odd, *ignored], RULES)
-    judged = judge_urls(rows, rules, rules_per_pass=4)
+    rows = pages(spark, [url for url, *_ in CASES])
+    judged = judge_urls(rows, small_table(spark, [*queries.URL_RULES, *odd, *ignored], RULES), rules_per_pass=4)
     assert judged.columns == rows.columns
     assert tuples(judged, ["url", "host", "path", "rule", "verdict"]) == in_order(CASES)
 
