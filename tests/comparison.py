@@ -15,6 +15,8 @@ RAW_TABLES = ("raw_products", "raw_customers", "raw_orders", "raw_csv_lines", "c
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """The rows of one SQL definition over a folder of raw tables."""
     with duckdb.connect() as connection:
+        # Parquet's column statistics leave NaN out, and would let the optimizer assume that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in RAW_TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
