@@ -1,6 +1,7 @@
 """Snapshot collapse and rendering. All chat turns here are made up for the tests."""
 
 import random
+import re
 
 from tests.llm.corpora import tuples, with_clashing_columns
 from tillhouse.llm import queries
@@ -61,5 +62,23 @@ def test_odd_rows(spark):
     ]
 
 
+def test_hot_and_ordinary_conversations_are_cut_into_the_same_parts(strained_spark):
+    lengths = {1: 200, **dict.fromkeys(range(3, 40), 7)}
+    rows = [(key, turn, "user", f"{key}.{turn}") for key, length in lengths.items() for turn in range(length)]
+    hot_snapshot, hot_row = [(2, *row[1:]) for row in rows[:150]], [rows[-1]] * 200
+    rendered = format_chats(turns(strained_spark, rows + hot_snapshot + hot_row), BRACKETS, turns_per_part=3)
+    assert tuples(rendered, ["conv_id", "part", "n_turns", "text"]) == [
+        (key, first // 3, length, "".join(f"<<user:{key}.{turn}>> " for turn in range(length)[first : first + 3]))
+        for key, length in lengths.items()
+        for first in range(0, length, 3)
+    ]
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(strained_spark, sample_dir, capsys):
+    queries.formatted_chats(strained_spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns or "piece#" in columns for columns in shuffled) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_chats(turns(spark, [])).collect() == []

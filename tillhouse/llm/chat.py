@@ -3,6 +3,9 @@
 A chat service often logs the whole history again after every reply, so one conversation appears many times at
 growing lengths. A rolling hash names every prefix of every conversation. A conversation whose full hash is a
 proper prefix of another is such a snapshot; an anti-join leaves the maximal ones, and only those are rendered.
+
+All of that is decided on digests. Texts are shuffled once, to meet by conversation. Only a conversation that would
+overfill a task has its turns find their positions first, so that they can meet part by part.
 """
 
 from dataclasses import dataclass
@@ -11,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.llm.tasks import whole_text
-from tillhouse.operators.lookup import lookup
+from tillhouse.llm.tasks import short_lived_shuffles, whole_text
+from tillhouse.operators.lookup import Traffic, lookup
 from tillhouse.operators.ordering import with_running_totals
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder, temporary_copies
+from tillhouse.sources.tables import write_table
 
 UNKNOWN_ROLE = "unknown"
 
@@ -50,11 +54,15 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     last, and a turn without ``conv_id`` belongs to no conversation. Repeated rows count once. Different turns with
     one number are ordered by their digest. Other columns are ignored, and no rows give no rows.
     """
-    prefixes = turn_prefixes(turns)
-    maximal = maximal_conversations(prefixes).select("conv_id", "n_copies")
-    places = lookup(prefixes.drop("prefix"), maximal, "conv_id", "inner", spread_by="position")
-    kept = _with_keys(turns).select("key", "role", "text").join(places, "key")
-    return _render(kept.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)), template)
+    spark, keyed = turns.sparkSession, _with_keys(turns)
+    traffic = Traffic(keyed, ["conv_id"])
+    is_hot = traffic.salts("conv_id") > 1
+    with short_lived_shuffles(spark), temporary_copies():
+        prefixes = turn_prefixes(turns)
+        needed = prefixes.where(is_hot | (F.col("position") == 1)).drop("prefix")
+        places = lookup(needed, maximal_conversations(prefixes), "conv_id", "inner", "position", traffic)
+        places = write_table(places, scratch_folder(spark), "places")
+    return _render(_gather(keyed, places, is_hot, turns_per_part), template)
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
@@ -88,15 +96,47 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, "prefix", "left_anti").select("conv_id", "n_copies")
 
 
+def _digest() -> Column:
+    """128 bits that stand for a turn's role and text."""
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), 1, 32))
+
+
 def _with_keys(turns: DataFrame) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256))
-    key = F.struct("conv_id", F.col("turn").cast("long").alias("turn"), digest.alias("digest"))
-    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", *named(key=key, role=role, text=whole_text()))
+    return (
+        turns.where(F.col("conv_id").isNotNull())
+        .select("conv_id", *named(turn=F.col("turn").cast("long"), role=role, text=whole_text()))
+        .withColumn("key", F.struct("conv_id", "turn", _digest().alias("digest")))
+    )
+
+
+def _gather(keyed: DataFrame, places: DataFrame, is_hot: Column, turns_per_part: int) -> DataFrame:
+    """The distinct turns of maximal conversations with ``position`` and ``part``, partitioned by ``stretch``.
+
+    A stretch is a whole conversation, or one part of a hot one. ``places`` has the first turn of each maximal
+    conversation, and all turns of the hot ones.
+    """
+
+    def stretch(turns_before: Column) -> Column:
+        return F.struct("conv_id", turns_before.cast("long").alias("turns_before")).alias("stretch")
+
+    content, into_part = ("turn", "role", "text"), (F.col("position") - 1) % turns_per_part
+    places = places.select("*", stretch(F.col("position") - 1 - into_part))
+    whole = keyed.where(~is_hot).select(stretch(F.lit(0)), *content)
+    split = keyed.where(is_hot).dropDuplicates(["key"]).join(places, "key").select("stretch", *content)
+    in_order = Window.partitionBy("stretch").orderBy(F.asc_nulls_last("turn"), _digest())
+    return (
+        whole.unionByName(split)
+        .repartition("stretch")
+        .join(places.where(into_part == 0).select("stretch", "n_turns", "n_copies"), "stretch")
+        .distinct()
+        .withColumn("position", F.col("stretch.turns_before") + F.row_number().over(in_order))
+        .withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
+    )
 
 
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    part = ("conv_id", "part")
+    part = ("stretch", "part")
     body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))
     header = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit(template.separator))
     pieces = turns.select(
@@ -110,12 +150,11 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     end = F.sum(F.length("piece")).over(Window.partitionBy(*part).orderBy("position")) - len(template.gap)
     span = F.struct(*named(start=F.col("end") - F.col("trained_chars"), end="end"))
     return (
-        pieces.repartition(*part)
-        .distinct()
-        .withColumn("end", end)
+        pieces.withColumn("end", end)
         .groupBy(*part, "n_turns", "n_copies")
         .agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("trained_chars").isNotNull(), span))).alias("loss_spans"),
         )
+        .select("stretch.conv_id", "part", "n_turns", "n_copies", "text", "loss_spans")
     )
