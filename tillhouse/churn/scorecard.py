@@ -37,6 +37,14 @@ class Scorecard:
         per_unit = {name: sums[name] for name in NUMERIC_INPUTS if name in sums}
         return cls(sums.get("intercept", 0.0), per_unit, [name for name in TEXT_INPUTS if name in sums], per_level)
 
+    def as_numbers(self, rows: DataFrame) -> tuple[DataFrame, "Scorecard"]:
+        """The rows with each input as a double, a level as its weight, and the scorecard that scores those alike."""
+        require_inputs(rows)
+        numbers = {name: F.col(name).cast("double") for name in self.per_unit}
+        weights = {name: F.col(f"_{name}_weight") for name in self.text_inputs}
+        weighed = with_level_values(rows, self.per_level, self.text_inputs, "weight").withColumns(numbers | weights)
+        return weighed.select(*rows.columns), Scorecard(self.intercept, self.per_unit | dict.fromkeys(weights, 1.0))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded ``churn_probability``."""
         require_inputs(rows)

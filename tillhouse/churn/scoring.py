@@ -31,9 +31,18 @@ def load_model(spark: SparkSession, path: str) -> ChurnModel:
     return Scorecard.from_terms(spark.read.schema(ddl(SCORECARD)).parquet(path))
 
 
+def for_rescoring(features: DataFrame, model: ChurnModel) -> tuple[DataFrame, ChurnModel]:
+    """Features and a model that give the same scores, with the work on single inputs done once beforehand."""
+    return model.as_numbers(features) if isinstance(model, Scorecard) else (features, model)
+
+
 def with_probability(features: DataFrame, model: ChurnModel) -> DataFrame:
     """Add ``churn_probability`` as it is published: rounded half up to four places."""
-    return model.predict(features).withColumn(PROBABILITY, F.round(PROBABILITY, 4))
+    scaled = F.col(PROBABILITY) * 10_000
+    # ``round`` goes through decimal text, which is slow, and decides otherwise than ``rint`` only next to a half.
+    is_clear = F.abs(scaled - F.rint(scaled)) < 0.499_999
+    rounded = F.when(is_clear, F.rint(scaled) / 10_000).otherwise(F.round(PROBABILITY, 4))
+    return model.predict(features).withColumn(PROBABILITY, rounded)
 
 
 def with_risk_tier(scored: DataFrame, cuts: tuple[float, float, float] = RISK_CUTS) -> DataFrame:

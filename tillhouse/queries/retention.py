@@ -44,8 +44,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs by how much average precision falls when each is shuffled."""
-    predict = partial(scoring.with_probability, model=inputs.scorecard(spark, data_dir))
-    return importance.permutation_importance(materialize(inputs.features(spark, data_dir)), predict)
+    features, model = scoring.for_rescoring(inputs.features(spark, data_dir), inputs.scorecard(spark, data_dir))
+    return importance.permutation_importance(materialize(features), partial(scoring.with_probability, model=model))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
