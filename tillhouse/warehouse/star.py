@@ -74,10 +74,10 @@ def star_view(clean: CleanTables, calendar: Period = CALENDAR, stored: bool = Fa
     reads. For several, have it ``stored`` in scratch space. Items keep the product attributes that the lines have.
     """
     spark = clean.lines.sparkSession
-    keep = materialize if stored else lambda rows: rows
+    keep = materialize if stored else lambda rows, compact=False: rows
     clean = replace(clean, customers=keep(clean.customers), products=keep(clean.products))
-    loaded = keep(facts.loadable(facts.link_lines(clean, calendar)))
-    orders = keep(facts.roll_up_orders(loaded)).withColumn("order_key", F.col("order_id"))
+    loaded = keep(facts.loadable(facts.link_lines(clean, calendar, whole=stored)), compact=True)
+    orders = keep(facts.roll_up_orders(loaded), compact=True).withColumn("order_key", F.col("order_id"))
     items = loaded.withColumns({"item_key": F.col("feed_seq"), "order_key": F.col("order_id")})
     customers = clean.customers.withColumn("customer_key", F.col("customer_id"))
     products = clean.products.withColumn("product_key", F.col("product_id"))
