@@ -9,6 +9,7 @@ from tillhouse.plans.exports import refresh_dashboard
 from tillhouse.queries import inputs
 from tillhouse.settings import Period
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.warehouse.star import star_view
 
 # Loyal online shoppers of the three largest regions in the middle of 2025, and their kitchen purchases.
 LOYAL_ONLINE_SHOPPERS = slicing.Slice(
@@ -38,7 +39,7 @@ def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue and order measures by marketing segment."""
-    star = inputs.star(spark, data_dir)
+    star = star_view(inputs.clean(spark, data_dir), stored=True)
     return measures.segment_measures(star, rfm.segment_customers(star, attributes=("customer_key",)))
 
 
