@@ -106,5 +106,6 @@ def winback_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_clean(spark: SparkSession, data_dir: str) -> CleanTables:
     """The clean tables for a job that reads them twice."""
     clean = inputs.clean(spark, data_dir, ["category"])
-    customers, lines = side_by_side(spark, [partial(materialize, clean.customers), partial(materialize, clean.lines)])
+    copies = [partial(materialize, clean.customers), partial(materialize, clean.lines, compact=True)]
+    customers, lines = side_by_side(spark, copies)
     return replace(clean, customers=customers, lines=lines)
