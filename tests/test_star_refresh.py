@@ -1,5 +1,6 @@
 """The refreshed star equals a full load of the rows so far, and its keys never move."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,12 +11,15 @@ import pytest
 from tests.builders import customer, feed, line, pairs, product
 from tests.comparison import assert_matches_definition, assert_same_table, defined_result
 from tests.test_incremental import stop_before_finishing
+from tillhouse.operators import lookup
+from tillhouse.plans import star_refresh
 from tillhouse.plans.incremental import quarantine_table
 from tillhouse.plans.star_refresh import open_refreshed_star, refresh_star, waiting_lines
 from tillhouse.queries import warehouse as queries
 from tillhouse.settings import Period
 from tillhouse.sources.batches import BatchStore
 from tillhouse.sources.schemas import LANDED
+from tillhouse.warehouse.customers import valid_customers
 
 NUMBERING = ("customer_key", "product_key", "order_key", "item_key", "created_at")
 
@@ -79,3 +83,26 @@ def test_lines_wait_for_their_parents_and_keys_outlast_their_records(spark, tmp_
     assert sorted(row.reason for row in quarantined) == ["age_range", "id_present", "quantity_nonzero"]
     with pytest.raises(ValueError, match="another calendar"):
         refresh_star(spark, deliveries, folder, Period(date(2020, 1, 1), date(2020, 12, 31)))
+
+
+def test_a_delivery_cleans_only_its_own_customers_and_those_without_an_age(spark, tmp_path, monkeypatch):
+    cleaned = []
+
+    def note(records):
+        cleaned.append(sorted(row.customer_id for row in records.collect()))
+        return valid_customers(records)
+
+    monkeypatch.setattr(star_refresh, "_CUSTOMERS", replace(star_refresh._CUSTOMERS, valid=note))
+    first = delivery(spark, customers=[customer("aged", age=30.0), customer("ageless", age=None)])
+    second = delivery(spark, customers=[customer("new", age=50.0, feed_seq=3)])
+    refresh_star(spark, {"a": first, "b": second}, str(tmp_path))
+    assert cleaned == [["aged", "ageless"], ["ageless", "new"]]
+    ages = pairs(open_refreshed_star(spark, str(tmp_path)).dim_customer, "customer_id", "age")
+    assert ages == {"aged": 30, "ageless": 40, "new": 50}
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_stored_rows_are_matched_exactly_however_full_the_filter_is(strained_spark, monkeypatch, words):
+    monkeypatch.setattr(lookup, "_FILTER_WORDS", words)
+    rows, keys = strained_spark.range(1_000), strained_spark.range(0, 2_000, 3).selectExpr("int(id) AS id")
+    assert sorted(row.id for row in lookup.matching(rows, keys).collect()) == list(range(0, 1_000, 3))
