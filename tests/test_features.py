@@ -62,6 +62,17 @@ def test_a_hot_order_of_a_hot_customer_still_counts_once(strained_spark):
     assert (row.primary_channel, row.primary_payment) == ("Mobile App", "Gift Card")
 
 
+def test_split_and_whole_customers_settle_their_habits_alike(strained_spark):
+    habits = [("Web", "Cash"), ("Web", "Voucher"), ("APP", "Voucher"), ("APP", None), (None, "Cash"), (None, None)]
+    lines = [
+        line(f"{key} {number}", customer_id=key, channel=channel, payment_method=method)
+        for key, repeats in (("hot", 20), ("ordinary", 1))
+        for number, (channel, method) in enumerate(habits * repeats)
+    ]
+    rows = churn_features(clean_of(strained_spark, lines)).select("frequency", "primary_channel", "primary_payment")
+    assert sorted(rows.collect()) == [(6, "Mobile App", "Cash"), (120, "Mobile App", "Cash")]
+
+
 def test_cutoff_and_horizon_are_parameters(spark):
     lines = clean_of(spark, [line("1", "2025-01-01 00:00:00"), line("2", "2025-02-15 00:00:00")]).lines
     labels = churn_labels(lines, [date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1)], horizon_days=30)
