@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_present, named
 from tillhouse.functions.numbers import money, money_total
 from tillhouse.functions.times import date_key, year_month
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.lookup import Traffic, lookup
+from tillhouse.operators.ordering import number_ranges, with_position
 from tillhouse.settings import CALENDAR, Period
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.clean import CleanTables, with_parents
 from tillhouse.warehouse.dimensions import channel_key
 from tillhouse.warehouse.lines import with_amounts
@@ -137,6 +138,25 @@ def fact_order_items(numbered: DataFrame, orders: DataFrame | None = None) -> Da
     return _with_amounts(keyed).select(*ITEM_COLUMNS)
 
 
+def both_facts(numbered: DataFrame, traffic: Traffic) -> tuple[DataFrame, DataFrame]:
+    """``fact_orders`` and ``fact_order_items`` from ``number_lines``, both stored.
+
+    One shuffle into ranges of order ids rolls the orders up, numbers them and hands the items their order's key. A hot
+    order would not fit one row. Then lines combine before their shuffle, and look their order up.
+    """
+    loaded = loadable(numbered)
+    if traffic.hot_keys("order_id"):
+        orders = fact_orders(loaded)
+        return orders, materialize(fact_order_items(numbered, orders), compact=True)
+
+    own = [name for name in ITEM_COLUMNS if name not in ("order_key", "order_id", *_AMOUNTS)]
+    in_ranges = _with_amounts(loaded.drop(*_AMOUNTS).repartitionByRange(traffic.partitions(), "order_id"))
+    rolled_up = roll_up_orders(in_ranges, items=F.collect_list(F.struct(*own)))
+    orders = number_ranges(rolled_up, ["order_id"], "order_key", compact=True)
+    items = _with_amounts(orders.select("order_key", "order_id", F.inline("items")))
+    return orders.select(*ORDER_COLUMNS), items.select(*ITEM_COLUMNS)
+
+
 def roll_up_orders(loaded: DataFrame, **further: Column) -> DataFrame:
     """One row per order of linked lines or of items, still without a key, and with any ``further`` aggregates.
 

@@ -104,8 +104,7 @@ def build_star(clean: CleanTables, calendar: Period = CALENDAR) -> tuple[Star, D
         spark, [lambda: dimensions.dim_customer(clean.customers), lambda: dimensions.dim_product(clean.products)]
     )
     numbered = facts.number_lines(facts.link_lines(clean, calendar, customers, products, whole=True))
-    orders = facts.fact_orders(facts.loadable(numbered))
-    items = facts.fact_order_items(numbered, orders)
+    orders, items = facts.both_facts(numbered, clean.traffic)
     channels, days = dimensions.dim_channel(spark), dimensions.dim_date(spark, calendar)
     star = Star(customers, products, channels, days, orders, items, calendar, item_traffic(items))
     return star, facts.orphans(numbered)
