@@ -1,7 +1,8 @@
 """Dropping replays takes tasks of a bounded size, also when one row is most of the feed."""
 
-from tests.builders import feed, line, pairs
+from tests.builders import clean_of, feed, line, pairs
 from tillhouse.operators import lookup
+from tillhouse.warehouse.clean import analytical_mart
 from tillhouse.warehouse.lines import clean_lines
 
 
@@ -21,3 +22,10 @@ def test_the_copies_of_a_hot_row_combine_before_the_shuffle(spark, capsys):
     plan = capsys.readouterr().out
     assert "Aggregate" in plan[plan.index("Exchange") :]
     assert pairs(lines, "order_id", "feed_seq") == {"hot": 1}
+
+
+def test_the_spellings_of_a_time_stay_apart_on_the_way_to_the_parents(strained_spark):
+    times = ["2025-06-15 12:00:00", "2025/06/15 12:00:00", "2025-06-15 12:00:01", "2025-06-15 12:00:00", "2025/06-15"]
+    lines = [line(str(number), time) for number in range(30) for time in times]
+    mart = analytical_mart(clean_of(strained_spark, lines)).where("order_id = '0'")
+    assert sorted(row.feed_seq for row in mart.collect()) == [1, 2, 3]
