@@ -76,6 +76,7 @@ def write_campaign(
         .withColumns({"run_date": F.col("cutoff_date"), "is_targeted": F.col(PROBABILITY) >= threshold})
         .select(*DUE_CUSTOMERS, year_month("run_date").alias("month")),
         partition_by=["month"],
+        compact=True,
     )
 
     def replace_month(month: str) -> None:

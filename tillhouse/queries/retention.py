@@ -1,5 +1,6 @@
 """Scores of the stored scorecard, how good they are, and what to do about them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.churn import campaign, evaluation, importance, retention, scoring
-from tillhouse.churn.features import model_inputs
+from tillhouse.churn.features import LINE_COLUMNS, model_inputs
 from tillhouse.churn.models import PROBABILITY
 from tillhouse.operators.frames import side_by_side
 from tillhouse.plans.exports import export_activation_list
@@ -99,13 +100,13 @@ def activation_list(spark: SparkSession, data_dir: str) -> DataFrame:
 @temporary_copies()
 def winback_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the win-back campaign for every day of the calendar, and give all customers who fell due."""
-    clean, model = _stored_clean(spark, data_dir), inputs.scorecard(spark, data_dir)
+    clean, model = _stored_clean(spark, data_dir, (*LINE_COLUMNS, "order_date")), inputs.scorecard(spark, data_dir)
     return write_campaign(clean, model, scratch_folder(spark), CALENDAR.days())
 
 
-def _stored_clean(spark: SparkSession, data_dir: str) -> CleanTables:
-    """The clean tables for a job that reads them twice."""
+def _stored_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> CleanTables:
+    """The clean tables for a job that reads them twice, and of the lines these ``columns``."""
     clean = inputs.clean(spark, data_dir, ["category"])
-    copies = [partial(materialize, clean.customers), partial(materialize, clean.lines, compact=True)]
+    copies = [partial(materialize, clean.customers), partial(materialize, clean.lines.select(*columns), compact=True)]
     customers, lines = side_by_side(spark, copies)
     return replace(clean, customers=customers, lines=lines)
